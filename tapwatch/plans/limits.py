@@ -19,7 +19,7 @@ from tapwatch.sources.settings import read_settings_lines
 KAFKA_SERVERS_CONF = "tapwatch.kafka.bootstrap.servers"
 
 # Limits per host, bucket and type: the host's own row, else the default.
-LIMIT_LOOKUP_SQL = f"""
+LIMITED_BUCKETS_SQL = f"""
 WITH b AS ({BUCKET_TOTALS_SQL}), l AS ({SETTINGS_LOAD_JOB_SQL}),
 t AS (SELECT b.*, unnest([1, 2]) AS limit_type FROM b)
 SELECT t.host_ip, t.bucket_end_ms, t.limit_type,
@@ -30,27 +30,37 @@ FROM t LEFT JOIN l h ON h.host_ip = t.host_ip AND h.limit_type = t.limit_type
        LEFT JOIN (SELECT * FROM l WHERE host_ip IS NULL) d ON d.limit_type = t.limit_type
 """
 
+LIMIT_LOOKUP_SQL = f"""
+SELECT host_ip, bucket_end_ms, limit_type, limit_value, period_s, from_default
+FROM ({LIMITED_BUCKETS_SQL})
+"""
+
 HOST_EFFECTIVE_LIMITS_SQL = f"""
 SELECT DISTINCT host_ip, limit_type, limit_value, period_s, from_default
-FROM ({LIMIT_LOOKUP_SQL})
+FROM ({LIMITED_BUCKETS_SQL})
 """
 
 # Trailing sums with a per-series RANGE frame: a different algorithm from the
 # retraction rows the Spark job uses.
-TRAILING_TOTALS_SQL = f"""
+TRAILING_SQL = f"""
 SELECT host_ip, limit_type, bucket_end_ms, period_s, limit_value,
        CAST(sum(bytes) OVER w AS BIGINT) AS window_bytes,
        CAST(sum(packets) OVER w AS BIGINT) AS window_packets
-FROM ({LIMIT_LOOKUP_SQL})
+FROM ({LIMITED_BUCKETS_SQL})
 WINDOW w AS (PARTITION BY host_ip, limit_type ORDER BY bucket_end_ms
              RANGE BETWEEN greatest(period_s, 0) * 1000 PRECEDING AND CURRENT ROW)
 """
 
+TRAILING_TOTALS_SQL = f"""
+SELECT host_ip, limit_type, bucket_end_ms, period_s, window_bytes, window_packets
+FROM ({TRAILING_SQL})
+"""
+
 LIMIT_EVALUATIONS_SQL = f"""
 WITH f AS (
   SELECT *, CASE WHEN limit_type = 1 THEN window_bytes // window_packets
                  ELSE window_bytes END AS fact_value
-  FROM ({TRAILING_TOTALS_SQL})
+  FROM ({TRAILING_SQL})
 ), b AS (SELECT *, fact_value > limit_value AS breached FROM f)
 SELECT host_ip, limit_type, bucket_end_ms, window_bytes, window_packets, fact_value,
        limit_value, period_s, breached,
@@ -59,23 +69,59 @@ SELECT host_ip, limit_type, bucket_end_ms, window_bytes, window_packets, fact_va
 FROM b
 """
 
-THRESHOLD_BREACHES_SQL = f"SELECT * FROM ({LIMIT_EVALUATIONS_SQL}) WHERE limit_type = 1"
-VOLUME_BREACHES_SQL = f"SELECT * FROM ({LIMIT_EVALUATIONS_SQL}) WHERE limit_type = 2"
-LIMIT_ALERTS_SQL = f"SELECT * FROM ({LIMIT_EVALUATIONS_SQL}) WHERE changed AND breached"
-LIMIT_RECOVERIES_SQL = f"SELECT * FROM ({LIMIT_EVALUATIONS_SQL}) WHERE changed AND NOT breached"
-
-# Message bodies; limit values stay below 10^7 in plain decimal text here.
-ALERT_BODIES_SQL = f"""
-SELECT host_ip, limit_type, bucket_end_ms,
-       CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || 'Exceeded for ' || host_ip
-       || ' ' || bucket_end_ms || ' ms FactValue=' || fact_value || ', ThresholdValue='
-       || CASE WHEN limit_value = floor(limit_value) AND abs(limit_value) < 1e7
-               THEN CAST(CAST(limit_value AS BIGINT) AS VARCHAR) || '.0'
-               ELSE CAST(limit_value AS VARCHAR) END
-       || ', Period = ' || period_s AS body
-FROM ({LIMIT_ALERTS_SQL})
+
+
+def _rule_sql(limit_type: int) -> str:
+    return f"""
+SELECT host_ip, bucket_end_ms, fact_value, limit_value, period_s, breached
+FROM ({LIMIT_EVALUATIONS_SQL}) WHERE limit_type = {limit_type}
 """
 
+
+def _edges_sql(condition: str) -> str:
+    return f"""
+SELECT host_ip, limit_type, bucket_end_ms, fact_value, limit_value, period_s
+FROM ({LIMIT_EVALUATIONS_SQL}) WHERE {condition}
+"""
+
+
+THRESHOLD_BREACHES_SQL = _rule_sql(1)
+VOLUME_BREACHES_SQL = _rule_sql(2)
+LIMIT_ALERTS_SQL = _edges_sql("changed AND breached")
+LIMIT_RECOVERIES_SQL = _edges_sql("changed AND NOT breached")
+
+# Alert text.  Whole limit values below 10^7 print as "<digits>.0", like Java
+# prints a double; the settings in use stay in that range.
+ALERT_MESSAGES_SQL = f"""
+WITH a AS (
+  SELECT host_ip, limit_type, bucket_end_ms,
+         md5(host_ip || '|' || limit_type || '|' || bucket_end_ms) AS h,
+         CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || 'Exceeded for ' || host_ip
+         || ' ' || bucket_end_ms || ' ms FactValue=' || fact_value || ', ThresholdValue='
+         || CASE WHEN limit_value = floor(limit_value) AND abs(limit_value) < 1e7
+                 THEN CAST(CAST(limit_value AS BIGINT) AS VARCHAR) || '.0'
+                 ELSE CAST(limit_value AS VARCHAR) END
+         || ', Period = ' || period_s AS body
+  FROM ({LIMIT_ALERTS_SQL})
+), i AS (
+  SELECT *, h[1:8] || '-' || h[9:12] || '-' || h[13:16] || '-' || h[17:20] || '-' || h[21:32]
+            AS alert_id
+  FROM a
+)
+SELECT host_ip, limit_type, bucket_end_ms, alert_id, body, alert_id || ' ' || body AS message
+FROM i
+"""
+
+LIMIT_ALERTS_JOB_SQL = f"""
+SELECT host_ip, limit_type, bucket_end_ms, alert_id, body FROM ({ALERT_MESSAGES_SQL})
+"""
+
+KAFKA_ALERT_RECORDS_SQL = f"""
+SELECT 'alerts' AS topic, CAST(NULL AS BLOB) AS key, message AS value FROM ({ALERT_MESSAGES_SQL})
+"""
+
+ALERT_LOG_LINES_SQL = f"SELECT message AS value FROM ({ALERT_MESSAGES_SQL})"
+
 BREACH_EPISODES_SQL = f"""
 WITH e AS ({LIMIT_EVALUATIONS_SQL}),
 n AS (SELECT *, sum(CASE WHEN changed AND breached THEN 1 ELSE 0 END)

@@ -91,10 +91,13 @@ def test_matches_sql(spark, medium, query, sql):
     assert_same_rows(query(spark, medium), duck(medium, sql))
 
 
-def test_alert_bodies_match_sql(spark, medium):
-    assert_same_rows(plans.alert_messages(spark, medium).select("host_ip", "limit_type",
-                                                                "bucket_end_ms", "body"),
-                     duck(medium, plans.ALERT_BODIES_SQL))
+@pytest.mark.parametrize("query,sql", [
+    (plans.alert_messages, plans.ALERT_MESSAGES_SQL),
+    (plans.limit_alerts_job, plans.LIMIT_ALERTS_JOB_SQL),
+    (plans.alert_log_lines, plans.ALERT_LOG_LINES_SQL),
+])
+def test_messages_match_sql(spark, small, query, sql):
+    assert_same_rows(query(spark, small), duck(small, sql))
 
 
 def test_job_sinks_agree(spark, small):
