@@ -9,7 +9,7 @@ from tapwatch.operators.alerts import alert_messages as _alert_messages
 from tapwatch.operators.limits import attach_limits
 from tapwatch.operators.traffic import bucket_totals
 from tapwatch.plans.settings import ACTIVE_SETTINGS_FILE, SETTINGS_LOAD_JOB_SQL, load_limits
-from tapwatch.plans.traffic import BUCKET_TOTALS_SQL, read_valid_packets
+from tapwatch.plans.traffic import VALID_PACKETS_SQL, bucket_totals_sql, read_valid_packets
 from tapwatch.session import new_run_folder, table_path
 from tapwatch.sinks.alerts import kafka_records, send_to_kafka, write_alert_log
 from tapwatch.sinks.tables import stage
@@ -18,122 +18,142 @@ from tapwatch.sources.settings import read_settings_lines
 # Session setting naming the Kafka brokers that receive alerts.
 KAFKA_SERVERS_CONF = "tapwatch.kafka.bootstrap.servers"
 
-# Limits per host, bucket and type: the host's own row, else the default.
-LIMITED_BUCKETS_SQL = f"""
-WITH b AS ({BUCKET_TOTALS_SQL}), l AS ({SETTINGS_LOAD_JOB_SQL}),
-t AS (SELECT b.*, unnest([1, 2]) AS limit_type FROM b)
-SELECT t.host_ip, t.bucket_end_ms, t.limit_type,
-       CASE WHEN h.host_ip IS NULL THEN d.limit_value ELSE h.limit_value END AS limit_value,
-       CASE WHEN h.host_ip IS NULL THEN d.period_s ELSE h.period_s END AS period_s,
-       h.host_ip IS NULL AS from_default, t.bytes, t.packets
-FROM t LEFT JOIN l h ON h.host_ip = t.host_ip AND h.limit_type = t.limit_type
-       LEFT JOIN (SELECT * FROM l WHERE host_ip IS NULL) d ON d.limit_type = t.limit_type
-"""
-
-LIMIT_LOOKUP_SQL = f"""
-SELECT host_ip, bucket_end_ms, limit_type, limit_value, period_s, from_default
-FROM ({LIMITED_BUCKETS_SQL})
-"""
-
-HOST_EFFECTIVE_LIMITS_SQL = f"""
-SELECT DISTINCT host_ip, limit_type, limit_value, period_s, from_default
-FROM ({LIMITED_BUCKETS_SQL})
-"""
-
-# Trailing sums with a per-series RANGE frame: a different algorithm from the
-# retraction rows the Spark job uses.
-TRAILING_SQL = f"""
-SELECT host_ip, limit_type, bucket_end_ms, period_s, limit_value,
-       CAST(sum(bytes) OVER w AS BIGINT) AS window_bytes,
-       CAST(sum(packets) OVER w AS BIGINT) AS window_packets
-FROM ({LIMITED_BUCKETS_SQL})
-WINDOW w AS (PARTITION BY host_ip, limit_type ORDER BY bucket_end_ms
-             RANGE BETWEEN greatest(period_s, 0) * 1000 PRECEDING AND CURRENT ROW)
-"""
-
-TRAILING_TOTALS_SQL = f"""
-SELECT host_ip, limit_type, bucket_end_ms, period_s, window_bytes, window_packets
-FROM ({TRAILING_SQL})
-"""
-
-LIMIT_EVALUATIONS_SQL = f"""
-WITH f AS (
-  SELECT *, CASE WHEN limit_type = 1 THEN window_bytes // window_packets
-                 ELSE window_bytes END AS fact_value
-  FROM ({TRAILING_SQL})
-), b AS (SELECT *, fact_value > limit_value AS breached FROM f)
-SELECT host_ip, limit_type, bucket_end_ms, window_bytes, window_packets, fact_value,
-       limit_value, period_s, breached,
-       breached <> coalesce(lag(breached) OVER (PARTITION BY host_ip, limit_type
-                                                ORDER BY bucket_end_ms), false) AS changed
-FROM b
-"""
-
-
-
-def _rule_sql(limit_type: int) -> str:
-    return f"""
-SELECT host_ip, bucket_end_ms, fact_value, limit_value, period_s, breached
-FROM ({LIMIT_EVALUATIONS_SQL}) WHERE limit_type = {limit_type}
-"""
-
-
-def _edges_sql(condition: str) -> str:
-    return f"""
-SELECT host_ip, limit_type, bucket_end_ms, fact_value, limit_value, period_s
-FROM ({LIMIT_EVALUATIONS_SQL}) WHERE {condition}
-"""
-
-
-THRESHOLD_BREACHES_SQL = _rule_sql(1)
-VOLUME_BREACHES_SQL = _rule_sql(2)
-LIMIT_ALERTS_SQL = _edges_sql("changed AND breached")
-LIMIT_RECOVERIES_SQL = _edges_sql("changed AND NOT breached")
-
-# Alert text.  Whole limit values below 10^7 print as "<digits>.0", like Java
-# prints a double; the settings in use stay in that range.
-ALERT_MESSAGES_SQL = f"""
-WITH a AS (
-  SELECT host_ip, limit_type, bucket_end_ms,
-         md5(host_ip || '|' || limit_type || '|' || bucket_end_ms) AS h,
-         CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || 'Exceeded for ' || host_ip
-         || ' ' || bucket_end_ms || ' ms FactValue=' || fact_value || ', ThresholdValue='
-         || CASE WHEN limit_value = floor(limit_value) AND abs(limit_value) < 1e7
-                 THEN CAST(CAST(limit_value AS BIGINT) AS VARCHAR) || '.0'
-                 ELSE CAST(limit_value AS VARCHAR) END
-         || ', Period = ' || period_s AS body
-  FROM ({LIMIT_ALERTS_SQL})
-), i AS (
-  SELECT *, h[1:8] || '-' || h[9:12] || '-' || h[13:16] || '-' || h[17:20] || '-' || h[21:32]
-            AS alert_id
-  FROM a
-)
-SELECT host_ip, limit_type, bucket_end_ms, alert_id, body, alert_id || ' ' || body AS message
-FROM i
-"""
-
-LIMIT_ALERTS_JOB_SQL = f"""
-SELECT host_ip, limit_type, bucket_end_ms, alert_id, body FROM ({ALERT_MESSAGES_SQL})
-"""
-
-KAFKA_ALERT_RECORDS_SQL = f"""
-SELECT 'alerts' AS topic, CAST(NULL AS BLOB) AS key, message AS value FROM ({ALERT_MESSAGES_SQL})
-"""
-
-ALERT_LOG_LINES_SQL = f"SELECT message AS value FROM ({ALERT_MESSAGES_SQL})"
-
-BREACH_EPISODES_SQL = f"""
-WITH e AS ({LIMIT_EVALUATIONS_SQL}),
-n AS (SELECT *, sum(CASE WHEN changed AND breached THEN 1 ELSE 0 END)
-                OVER (PARTITION BY host_ip, limit_type ORDER BY bucket_end_ms
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM e)
-SELECT host_ip, limit_type,
-       min(bucket_end_ms) FILTER (WHERE breached) AS start_bucket_end_ms,
-       min(bucket_end_ms) FILTER (WHERE NOT breached) AS end_bucket_end_ms,
-       count(*) FILTER (WHERE breached) AS evaluations,
-       max(fact_value) FILTER (WHERE breached) AS peak_fact_value
-FROM n WHERE episode > 0 GROUP BY host_ip, limit_type, episode
-"""
+def monitoring_sql(packets_sql: str = VALID_PACKETS_SQL) -> dict[str, str]:
+    """DuckDB SQL for every limit query, over the packets ``packets_sql`` returns."""
+    q: dict[str, str] = {}
+    # Limits per host, bucket and type: the host's own row, else the default.
+    q["limited_buckets"] = f"""
+    WITH b AS ({bucket_totals_sql(packets_sql)}), l AS ({SETTINGS_LOAD_JOB_SQL}),
+    t AS (SELECT b.*, unnest([1, 2]) AS limit_type FROM b)
+    SELECT t.host_ip, t.bucket_end_ms, t.limit_type,
+           CASE WHEN h.host_ip IS NULL THEN d.limit_value ELSE h.limit_value END AS limit_value,
+           CASE WHEN h.host_ip IS NULL THEN d.period_s ELSE h.period_s END AS period_s,
+           h.host_ip IS NULL AS from_default, t.bytes, t.packets
+    FROM t LEFT JOIN l h ON h.host_ip = t.host_ip AND h.limit_type = t.limit_type
+           LEFT JOIN (SELECT * FROM l WHERE host_ip IS NULL) d ON d.limit_type = t.limit_type
+    """
+
+    q["limit_lookup"] = f"""
+    SELECT host_ip, bucket_end_ms, limit_type, limit_value, period_s, from_default
+    FROM ({q["limited_buckets"]})
+    """
+
+    q["host_effective_limits"] = f"""
+    SELECT DISTINCT host_ip, limit_type, limit_value, period_s, from_default
+    FROM ({q["limited_buckets"]})
+    """
+
+    # Trailing sums with a per-series RANGE frame: a different algorithm from the
+    # retraction rows the Spark job uses.
+    q["trailing"] = f"""
+    SELECT host_ip, limit_type, bucket_end_ms, period_s, limit_value,
+           CAST(sum(bytes) OVER w AS BIGINT) AS window_bytes,
+           CAST(sum(packets) OVER w AS BIGINT) AS window_packets
+    FROM ({q["limited_buckets"]})
+    WINDOW w AS (PARTITION BY host_ip, limit_type ORDER BY bucket_end_ms
+                 RANGE BETWEEN greatest(period_s, 0) * 1000 PRECEDING AND CURRENT ROW)
+    """
+
+    q["trailing_totals"] = f"""
+    SELECT host_ip, limit_type, bucket_end_ms, period_s, window_bytes, window_packets
+    FROM ({q["trailing"]})
+    """
+
+    q["limit_evaluations"] = f"""
+    WITH f AS (
+      SELECT *, CASE WHEN limit_type = 1 THEN window_bytes // window_packets
+                     ELSE window_bytes END AS fact_value
+      FROM ({q["trailing"]})
+    ), b AS (SELECT *, fact_value > limit_value AS breached FROM f)
+    SELECT host_ip, limit_type, bucket_end_ms, window_bytes, window_packets, fact_value,
+           limit_value, period_s, breached,
+           breached <> coalesce(lag(breached) OVER (PARTITION BY host_ip, limit_type
+                                                    ORDER BY bucket_end_ms), false) AS changed
+    FROM b
+    """
+
+
+    def _rule_sql(limit_type: int) -> str:
+        return f"""
+    SELECT host_ip, bucket_end_ms, fact_value, limit_value, period_s, breached
+    FROM ({q["limit_evaluations"]}) WHERE limit_type = {limit_type}
+    """
+
+    def _edges_sql(condition: str) -> str:
+        return f"""
+    SELECT host_ip, limit_type, bucket_end_ms, fact_value, limit_value, period_s
+    FROM ({q["limit_evaluations"]}) WHERE {condition}
+    """
+
+
+    q["threshold_breaches"] = _rule_sql(1)
+    q["volume_breaches"] = _rule_sql(2)
+    q["limit_alerts"] = _edges_sql("changed AND breached")
+    q["limit_recoveries"] = _edges_sql("changed AND NOT breached")
+
+    # Alert text.  Whole limit values below 10^7 print as "<digits>.0", like Java
+    # prints a double; the settings in use stay in that range.
+    q["alert_messages"] = f"""
+    WITH a AS (
+      SELECT host_ip, limit_type, bucket_end_ms,
+             md5(host_ip || '|' || limit_type || '|' || bucket_end_ms) AS h,
+             CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || 'Exceeded for ' || host_ip
+             || ' ' || bucket_end_ms || ' ms FactValue=' || fact_value || ', ThresholdValue='
+             || CASE WHEN limit_value = floor(limit_value) AND abs(limit_value) < 1e7
+                     THEN CAST(CAST(limit_value AS BIGINT) AS VARCHAR) || '.0'
+                     ELSE CAST(limit_value AS VARCHAR) END
+             || ', Period = ' || period_s AS body
+      FROM ({q["limit_alerts"]})
+    ), i AS (
+      SELECT *, h[1:8] || '-' || h[9:12] || '-' || h[13:16] || '-' || h[17:20] || '-' || h[21:32]
+                AS alert_id
+      FROM a
+    )
+    SELECT host_ip, limit_type, bucket_end_ms, alert_id, body, alert_id || ' ' || body AS message
+    FROM i
+    """
+
+    q["limit_alerts_job"] = f"""
+    SELECT host_ip, limit_type, bucket_end_ms, alert_id, body FROM ({q["alert_messages"]})
+    """
+
+    q["kafka_alert_records"] = f"""
+    SELECT 'alerts' AS topic, CAST(NULL AS BLOB) AS key, message AS value FROM ({q["alert_messages"]})
+    """
+
+    q["alert_log_lines"] = f"SELECT message AS value FROM ({q["alert_messages"]})"
+
+    q["breach_episodes"] = f"""
+    WITH e AS ({q["limit_evaluations"]}),
+    n AS (SELECT *, sum(CASE WHEN changed AND breached THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY host_ip, limit_type ORDER BY bucket_end_ms
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM e)
+    SELECT host_ip, limit_type,
+           min(bucket_end_ms) FILTER (WHERE breached) AS start_bucket_end_ms,
+           min(bucket_end_ms) FILTER (WHERE NOT breached) AS end_bucket_end_ms,
+           count(*) FILTER (WHERE breached) AS evaluations,
+           max(fact_value) FILTER (WHERE breached) AS peak_fact_value
+    FROM n WHERE episode > 0 GROUP BY host_ip, limit_type, episode
+    """
+    return q
+
+
+_SQL = monitoring_sql()
+LIMITED_BUCKETS_SQL = _SQL["limited_buckets"]
+LIMIT_LOOKUP_SQL = _SQL["limit_lookup"]
+HOST_EFFECTIVE_LIMITS_SQL = _SQL["host_effective_limits"]
+TRAILING_TOTALS_SQL = _SQL["trailing_totals"]
+LIMIT_EVALUATIONS_SQL = _SQL["limit_evaluations"]
+THRESHOLD_BREACHES_SQL = _SQL["threshold_breaches"]
+VOLUME_BREACHES_SQL = _SQL["volume_breaches"]
+LIMIT_ALERTS_SQL = _SQL["limit_alerts"]
+LIMIT_RECOVERIES_SQL = _SQL["limit_recoveries"]
+BREACH_EPISODES_SQL = _SQL["breach_episodes"]
+ALERT_MESSAGES_SQL = _SQL["alert_messages"]
+LIMIT_ALERTS_JOB_SQL = _SQL["limit_alerts_job"]
+KAFKA_ALERT_RECORDS_SQL = _SQL["kafka_alert_records"]
+ALERT_LOG_LINES_SQL = _SQL["alert_log_lines"]
+
 
 def limits_from_tables(spark: SparkSession, tables_dir: str,
                        file_name: str = ACTIVE_SETTINGS_FILE) -> DataFrame:

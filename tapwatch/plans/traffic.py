@@ -34,23 +34,30 @@ FROM packets
 WHERE ts IS NULL OR host_ip IS NULL OR wire_len IS NULL OR wire_len <= 0
 """
 
-BUCKET_TOTALS_SQL = f"""
+
+
+def bucket_totals_sql(packets_sql: str = VALID_PACKETS_SQL) -> str:
+    """1-second bucket totals per host of the packets ``packets_sql`` returns."""
+    return f"""
 SELECT host_ip, (epoch_us(ts) // 1000000 + 1) * 1000 AS bucket_end_ms,
        CAST(sum(wire_len) AS BIGINT) AS bytes, count(*) AS packets
-FROM ({VALID_PACKETS_SQL}) GROUP BY ALL
+FROM ({packets_sql}) GROUP BY ALL
 """
 
 
-def window_statistics_sql(width_s: int) -> str:
+def window_statistics_sql(width_s: int, packets_sql: str = VALID_PACKETS_SQL) -> str:
     """Window statistics per host, for windows of ``width_s`` seconds."""
     return f"""
 SELECT (epoch_us(ts) // {width_s * 1000000} + 1) * {width_s * 1000} AS window_end_ms, host_ip,
        CAST(sum(wire_len) AS BIGINT) AS traffic_consumed,
        sum(wire_len) / count(*) AS avg_packet_bytes
-FROM ({VALID_PACKETS_SQL}) GROUP BY ALL
+FROM ({packets_sql}) GROUP BY ALL
 """
 
 
+BUCKET_TOTALS_SQL = bucket_totals_sql()
+
+
 HOST_STATISTICS_SQL = window_statistics_sql(10)
 DAILY_HOST_STATISTICS_SQL = window_statistics_sql(86400)
 
