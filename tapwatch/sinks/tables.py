@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapwatch.session import new_run_folder
+from tapwatch.session import new_run_folder, shared_root
 
 STATISTICS_COLUMNS = ["window_end_ms", "host_ip", "traffic_consumed", "avg_packet_bytes"]
 
@@ -13,11 +13,23 @@ STATISTICS_DDL = """CREATE TABLE IF NOT EXISTS {table} (
   host_ip STRING,
   traffic_consumed BIGINT,
   avg_packet_bytes DOUBLE
-) USING ORC{location}"""
+) USING orc{location}"""
+
+
+def default_table_location(spark: SparkSession, table: str) -> str:
+    """Folder of a table in the shared folder: the table outlives any one catalog."""
+    return f"{shared_root(spark)}/tables/{table.replace('.', '/')}"
 
 
 def create_statistics_table(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Create the unpartitioned ORC statistics table when it does not exist yet."""
+    """Create the unpartitioned ORC statistics table when it does not exist yet.
+
+    Tables in the session's default database get an explicit folder in the
+    shared root, so a later session with a fresh catalog appends to the same
+    files instead of failing on an existing managed location.
+    """
+    if location is None and "." not in table:
+        location = default_table_location(spark, table)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(STATISTICS_DDL.format(table=table, location=where))
 

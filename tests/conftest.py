@@ -13,14 +13,12 @@ def tables_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tapwatch-tests", master="local[8]",
-                            conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.driver.memory": "8g"})
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    conf["spark.checkpoint.dir"] = scratch + "/checkpoints"
+    conf["spark.sql.warehouse.dir"] = scratch + "/warehouse"
+    session = build_session("tapwatch-tests", master="local[8]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="tapwatch-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/rdd")
     yield session
     session.stop()
 
