@@ -163,8 +163,14 @@ def limits_from_tables(spark: SparkSession, tables_dir: str,
 
 
 def limited_buckets(packets: DataFrame, limits: DataFrame, bucket_s: int = 1) -> DataFrame:
-    """1-second bucket totals with both limit types attached."""
-    return attach_limits(bucket_totals(packets, bucket_s), limits)
+    """1-second bucket totals with both limit types attached.
+
+    The buckets are hash-partitioned by host before the limit types are
+    attached: that partitioning already satisfies the per-host-and-type
+    windows that follow, so the shuffle moves each bucket once instead of
+    once per limit type and retraction row.
+    """
+    return attach_limits(bucket_totals(packets, bucket_s).repartition("host_ip"), limits)
 
 
 def evaluations_for(packets: DataFrame, limits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwatch.operators.settings import (check_valid, fill_defaults, last_wins,
                                          resolved_limits, validate_settings)
 from tapwatch.session import table_path
+from tapwatch.sinks.tables import stage
 from tapwatch.sources.settings import read_settings_lines, scan_settings, settings_rejects
 
 ACTIVE_SETTINGS_FILE = "limits.jsonl"
@@ -138,13 +139,17 @@ def load_limits(spark: SparkSession, lines: DataFrame,
                 file_name: str = ACTIVE_SETTINGS_FILE) -> DataFrame:
     """Validate and resolve one settings file; raise before anything else runs.
 
+    The file is read once and the resolved limits are written to a snapshot
+    folder, so every later use (size check, joins, a running stream) sees
+    the same limits without re-reading the settings.
+
     Raises :class:`~tapwatch.operators.settings.InvalidSettings` with the
     reason when the file's defaults are not usable.
     """
     own = lines.where(lines.file_name == file_name)
-    settings = scan_settings(own)
+    settings = stage(spark, scan_settings(own), "settings-snapshot")
     check_valid(validate_settings(settings, own), file_name)
-    return resolved_limits(settings)
+    return stage(spark, resolved_limits(settings), "limits-snapshot")
 
 
 def settings_load_job(spark: SparkSession, tables_dir: str,

@@ -15,7 +15,7 @@ from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
 from tapwatch.plans.raw import capture_packet_records
 from tapwatch.schemas import CAPTURE_FILES, CAPTURE_RECORDS, PACKET_LINES, PACKET_RECORDS, PACKETS
 from tapwatch.session import new_run_folder, table_path
-from tapwatch.sinks.tables import run_database, stage
+from tapwatch.sinks.tables import run_database
 from tapwatch.sources import captures, lines
 from tapwatch.sources.packets import packet_rejects, valid_packets
 from tapwatch.sources.settings import read_settings_lines
@@ -128,7 +128,7 @@ def stream_capture_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 def snapshot_limits(spark: SparkSession, tables_dir: str, folders: StreamFolders) -> DataFrame:
     """Validate the active settings file and freeze its limits for this start."""
     settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
-    return stage(spark, load_limits(spark, settings), "limits-snapshot")
+    return load_limits(spark, settings)
 
 
 def stream_limit_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, fo
     alert queries catch up from the store.  Starting again on the same
     folders resumes every query from its checkpoint.
     """
-    limits = stage(spark, load_limits(spark, settings), "limits-snapshot")
+    limits = load_limits(spark, settings)
     bucket_query = jobs.start_bucket_store(packets, folders, WATERMARK_DELAY)
     bucket_query.awaitTermination()
     jobs.publish_watermark(spark, bucket_query, folders)

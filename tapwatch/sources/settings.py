@@ -35,8 +35,7 @@ def settings_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def _field(parsed: Column, key: str) -> Column:
-    return F.variant_get(parsed, f"$.{key}", "variant")
+KEYS = {"host": "hostIp", "kind": "limitType", "value": "value", "period": "period"}
 
 
 def _kind(value: Column) -> Column:
@@ -53,30 +52,41 @@ def _is_number(value: Column) -> Column:
     return kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
-def _integral(parsed: Column, key: str, target: str) -> Column:
+def _integral(value: Column, target: str) -> Column:
     """The value as ``target`` when it is a whole number that fits, else null."""
-    exact = F.try_variant_get(parsed, f"$.{key}", "decimal(38,9)")
+    exact = F.try_variant_get(value, "$", "decimal(38,9)")
     return F.when(exact == F.floor(exact), exact.try_cast(target))
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    parsed = F.try_parse_json(F.col("line"))
-    host, kind, value, period = (_field(parsed, k) for k in ("hostIp", "limitType", "value", "period"))
-    limit_type = _integral(parsed, "limitType", "int")
-    period_s = _integral(parsed, "period", "bigint")
+    """Every line with its verdict and typed fields.
+
+    The JSON is parsed once per line into a VARIANT column; the four keys are
+    then taken from it as VARIANT values, so their JSON types can be checked
+    before any conversion.
+    """
+    parsed = lines.select(
+        "file_name", "line_no", "line",
+        F.col("line").rlike(r"^\s*$").alias("blank"),
+        F.try_parse_json(F.col("line")).alias("v"))
+    fields = parsed.select(
+        "*", *[F.variant_get(F.col("v"), f"$.{key}", "variant").alias(name)
+               for name, key in KEYS.items()])
+    host, kind, value, period = (F.col(name) for name in KEYS)
+    limit_type = _integral(kind, "int")
+    period_s = _integral(period, "bigint")
     host_ok = _absent(host) | (_kind(host) == F.lit("STRING"))
     kind_ok = _absent(kind) | (_is_number(kind) & limit_type.isNotNull())
     value_ok = _absent(value) | _is_number(value)
     period_ok = _absent(period) | (_is_number(period) & period_s.isNotNull())
-    readable = (F.coalesce(_kind(parsed).startswith("OBJECT"), F.lit(False))
+    readable = (F.coalesce(_kind(F.col("v")).startswith("OBJECT"), F.lit(False))
                 & host_ok & kind_ok & value_ok & period_ok)
-    return lines.select(
-        "file_name", "line_no", "line",
-        F.col("line").rlike(r"^\s*$").alias("blank"),
+    return fields.select(
+        "file_name", "line_no", "line", "blank",
         F.coalesce(readable, F.lit(False)).alias("readable"),
-        F.when(~_absent(host), F.try_variant_get(parsed, "$.hostIp", "string")).alias("host_ip"),
+        F.when(~_absent(host), F.try_variant_get(host, "$", "string")).alias("host_ip"),
         F.when(~_absent(kind), limit_type).alias("limit_type"),
-        F.when(~_absent(value), F.try_variant_get(parsed, "$.value", "double")).alias("limit_value"),
+        F.when(~_absent(value), F.try_variant_get(value, "$", "double")).alias("limit_value"),
         F.when(~_absent(period), period_s).alias("period_s"))
 
 
