@@ -136,7 +136,9 @@ def statistics_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statistics_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert fresh window statistics into the archived statistics store."""
     store = spark.read.schema(STATISTICS).parquet(table_path(tables_dir, "stat_archive"))
-    fresh = _host_statistics(read_valid_packets(spark, tables_dir), window_s=10)
+    # Staged once: the merge reads the fresh rows twice (keys and rows).
+    fresh = stage(spark, _host_statistics(read_valid_packets(spark, tables_dir), window_s=10),
+                  "fresh-statistics")
     merged = merge_statistics(store, fresh)
     database = run_database(spark, "statistics-store")
     merged.write.format("orc").saveAsTable(f"{database}.{STATISTICS_TABLE}")
