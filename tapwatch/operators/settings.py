@@ -9,7 +9,7 @@ is listed twice for a type, the later line wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LIMIT_TYPES = (1, 2)
@@ -70,15 +70,18 @@ def fill_defaults(settings: DataFrame) -> DataFrame:
                     F.coalesce("period_s", "default_period").alias("period_s")))
 
 
-def last_wins(filled: DataFrame, validation: DataFrame) -> DataFrame:
+def last_wins(filled: DataFrame, validation: DataFrame | None) -> DataFrame:
     """One row per file, host and type from valid files: the largest line number wins.
 
     Value and period travel together in one struct, so a winning line's null
-    is kept rather than mixed with an earlier line's value.
+    is kept rather than mixed with an earlier line's value.  Pass
+    ``validation=None`` when every file in ``filled`` is known to be valid.
     """
-    valid_files = validation.where(F.col("valid")).select("file_name")
     latest = F.max_by(F.struct("limit_value", "period_s", "line_no"), F.col("line_no"))
-    return (filled.join(valid_files, "file_name", "left_semi")
+    if validation is not None:
+        filled = filled.join(validation.where(F.col("valid")).select("file_name"),
+                             "file_name", "left_semi")
+    return (filled
             .where(F.col("host_ip").isNotNull() & F.col("limit_type").isNotNull())
             .groupBy("file_name", "host_ip", "limit_type")
             .agg(latest.alias("w"))
@@ -86,22 +89,38 @@ def last_wins(filled: DataFrame, validation: DataFrame) -> DataFrame:
                     "w.line_no"))
 
 
-def resolved_limits(settings: DataFrame) -> DataFrame:
-    """Limits in force from one validated file: two defaults plus one row per host and type.
+def resolved_limits(settings: DataFrame, validated: bool = False) -> DataFrame:
+    """Limits in force from validated files: two defaults plus one row per host and type.
 
     Types other than 1 and 2 are dropped; values and periods are never null
-    because every host row was filled from a complete default.
+    because every host row was filled from a complete default.  With
+    ``validated`` set the caller has already checked the files; otherwise
+    invalid files are left out first.
+
+    A validated file has exactly one default per type, so filling is a
+    window over ``(file, type)`` and the last line per host and type is a
+    window over ``(file, host, type)``.  Both windows are satisfied by one
+    hash partitioning on the file name: a single shuffle of a small table.
     """
-    validation = validate_settings(settings, settings.select("file_name"))
-    host_rows = (last_wins(fill_defaults(settings), validation)
-                 .where(F.col("limit_type").isin(*LIMIT_TYPES))
-                 .select("host_ip", "limit_type", "limit_value", "period_s",
-                         F.col("line_no").alias("from_line")))
-    default_rows = (settings.where(F.col("host_ip").isNull()
-                                   & F.col("limit_type").isin(*LIMIT_TYPES))
-                    .select("host_ip", "limit_type", "limit_value", "period_s",
-                            F.col("line_no").alias("from_line")))
-    return default_rows.unionByName(host_rows)
+    if not validated:
+        verdicts = validate_settings(settings, settings.select("file_name"))
+        settings = settings.join(verdicts.where(F.col("valid")).select("file_name"),
+                                 "file_name", "left_semi")
+    typed = settings.where(F.col("limit_type").isin(*LIMIT_TYPES)).repartition("file_name")
+    is_default = F.col("host_ip").isNull()
+    per_type = Window.partitionBy("file_name", "limit_type")
+    filled = typed.select(
+        "file_name", "host_ip", "limit_type", "line_no",
+        F.coalesce("limit_value", F.max(F.when(is_default, F.col("limit_value"))).over(per_type))
+        .alias("limit_value"),
+        F.coalesce("period_s", F.max(F.when(is_default, F.col("period_s"))).over(per_type))
+        .alias("period_s"))
+    newest_first = Window.partitionBy("file_name", "host_ip", "limit_type").orderBy(
+        F.col("line_no").desc())
+    return (filled.withColumn("rank", F.row_number().over(newest_first))
+            .where(is_default | (F.col("rank") == 1))
+            .select("host_ip", "limit_type", "limit_value", "period_s",
+                    F.col("line_no").alias("from_line")))
 
 
 def check_valid(validation: DataFrame, file_name: str) -> None:

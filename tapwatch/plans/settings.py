@@ -147,9 +147,9 @@ def load_limits(spark: SparkSession, lines: DataFrame,
     reason when the file's defaults are not usable.
     """
     own = lines.where(lines.file_name == file_name)
-    settings = stage(spark, scan_settings(own), "settings-snapshot")
+    settings = scan_settings(own)
     check_valid(validate_settings(settings, own), file_name)
-    return stage(spark, resolved_limits(settings), "limits-snapshot")
+    return stage(spark, resolved_limits(settings, validated=True), "limits-snapshot")
 
 
 def settings_load_job(spark: SparkSession, tables_dir: str,
