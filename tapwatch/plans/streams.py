@@ -9,7 +9,6 @@ continuous operation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
 from tapwatch.plans.raw import capture_packet_records
@@ -125,7 +124,7 @@ def stream_capture_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
                            "stream-capture-statistics")
 
 
-def snapshot_limits(spark: SparkSession, tables_dir: str, folders: StreamFolders) -> DataFrame:
+def snapshot_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the active settings file and freeze its limits for this start."""
     settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
     return load_limits(spark, settings)
@@ -134,7 +133,7 @@ def snapshot_limits(spark: SparkSession, tables_dir: str, folders: StreamFolders
 def stream_limit_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stateful evaluations of both limits from the closed buckets of a packet stream."""
     folders = StreamFolders(new_run_folder(spark, "stream-evaluations"))
-    limits = snapshot_limits(spark, tables_dir, folders)
+    limits = snapshot_limits(spark, tables_dir)
     jobs.start_bucket_store(packet_stream(spark, tables_dir), folders, WATERMARK_DELAY).awaitTermination()
     jobs.start_evaluations(spark, folders, limits).awaitTermination()
     return jobs.read_evaluations(spark, folders)
@@ -142,7 +141,7 @@ def stream_limit_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _alerts_job(spark: SparkSession, tables_dir: str, packets_of, purpose: str) -> DataFrame:
     folders = StreamFolders(new_run_folder(spark, purpose))
-    limits = snapshot_limits(spark, tables_dir, folders)
+    limits = snapshot_limits(spark, tables_dir)
     jobs.start_bucket_store(packets_of(), folders, WATERMARK_DELAY).awaitTermination()
     jobs.start_alerts(spark, folders, limits, spark.conf.get(KAFKA_SERVERS_CONF, None)).awaitTermination()
     return jobs.read_alerts(spark, folders)

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapwatch.operators.traffic import bucket_totals, host_statistics, statistics_from_buckets
 from tapwatch.plans import traffic
