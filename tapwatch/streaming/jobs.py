@@ -32,6 +32,7 @@ from tapwatch.streaming.aggregations import bucket_stream, statistics_from_bucke
 from tapwatch.streaming.state import evaluation_stream
 
 AVAILABLE_NOW = {"availableNow": True}
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def watermark_ms(query: StreamingQuery) -> int | None:
     if not text:
         return None
     when = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    millis = int(when.timestamp() * 1000)
+    millis = (when - EPOCH) // dt.timedelta(milliseconds=1)
     return millis if millis > 0 else None
 
 

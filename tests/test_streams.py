@@ -76,3 +76,45 @@ def test_state_survives_micro_batches_and_restart(spark):
         query.awaitTermination()
         jobs.start_evaluations(spark, folders, limits_df).awaitTermination()
     assert rows(jobs.read_evaluations(spark, folders)) == expected
+
+
+def test_continuous_monitor_follows_arrivals(spark, small, watermark):
+    """Processing-time triggers: files arrive while the monitor runs."""
+    from tapwatch.plans.limits import limits_from_tables
+    from tapwatch.schemas import PACKET_RECORDS
+    from tapwatch.sinks.tables import run_database
+    from tapwatch.streaming.monitor import start_monitor
+
+    folders = StreamFolders(new_run_folder(spark, "test-continuous"))
+    source = f"{folders.root}/source"
+    records = spark.read.parquet(f"{small}/packets.parquet")
+    cut = records.agg(F.expr("percentile_approx(unix_millis(received_at), 0.5)")).first()[0]
+    first = records.where(F.unix_millis("received_at") <= cut)
+    second = records.where(F.unix_millis("received_at") > cut)
+    first.coalesce(1).write.parquet(source, mode="append")
+    table = f"{run_database(spark, 'test-continuous')}.host_statistics"
+    stream = spark.readStream.schema(PACKET_RECORDS).parquet(source)
+    monitor = start_monitor(spark, stream, limits_from_tables(spark, small), folders, table)
+    try:
+        monitor.catch_up()
+        second.coalesce(1).write.parquet(source, mode="append")
+        monitor.catch_up()
+    finally:
+        monitor.stop()
+    expected_alerts = limits.limit_alerts_job(spark, small).where(F.col("bucket_end_ms") <= watermark)
+    assert rows(jobs.read_alerts(spark, folders)) == rows(expected_alerts)
+    expected_stats = traffic.host_statistics(spark, small).where(F.col("window_end_ms") <= watermark)
+    assert rows(spark.table(table)) == rows(expected_stats)
+
+
+def test_monitor_statistics_table_closes_last_windows(spark, small, watermark):
+    from tapwatch.plans.streams import packet_stream, run_monitor
+    from tapwatch.sinks.tables import run_database
+    from tapwatch.sources.settings import read_settings_lines
+
+    folders = StreamFolders(new_run_folder(spark, "test-monitor-table"))
+    table = f"{run_database(spark, 'test-monitor-table')}.host_statistics"
+    settings = read_settings_lines(spark, f"{small}/limit_rules.parquet")
+    run_monitor(spark, packet_stream(spark, small), settings, folders, table)
+    expected = traffic.host_statistics(spark, small).where(F.col("window_end_ms") <= watermark)
+    assert rows(spark.table(table)) == rows(expected)
