@@ -163,24 +163,23 @@ def limits_from_tables(spark: SparkSession, tables_dir: str,
 
 
 def limited_buckets(packets: DataFrame, limits: DataFrame, bucket_s: int = 1) -> DataFrame:
-    """1-second bucket totals with both limit types attached.
+    """1-second bucket totals with both limit types attached (map-side joins)."""
+    return attach_limits(bucket_totals(packets, bucket_s), limits)
 
-    The buckets are hash-partitioned by host before the limit types are
-    attached: that partitioning already satisfies the per-host-and-type
-    windows that follow, so the shuffle moves each bucket once instead of
-    once per limit type and retraction row.
-    """
-    return attach_limits(bucket_totals(packets, bucket_s).repartition("host_ip"), limits)
 
+def evaluations_for(packets: DataFrame, limits: DataFrame, keep_chunk: bool = False) -> DataFrame:
+    """Evaluations of both rules for every host and bucket with traffic.
 
-def evaluations_for(packets: DataFrame, limits: DataFrame) -> DataFrame:
-    """Evaluations of both rules for every host and bucket with traffic."""
-    return ev.evaluate(ev.trailing_totals(limited_buckets(packets, limits)))
+    ``keep_chunk`` keeps the time-chunk column, which lets later steps on the
+    same series (episodes) reuse the partitioning.
+    """
+    evaluations = ev.evaluate(ev.trailing_totals(limited_buckets(packets, limits)))
+    return evaluations if keep_chunk else evaluations.select(*ev.EVALUATION_COLUMNS)
 
 
-def _evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _evaluations(spark: SparkSession, tables_dir: str, keep_chunk: bool = False) -> DataFrame:
     limits = limits_from_tables(spark, tables_dir)
-    return evaluations_for(read_valid_packets(spark, tables_dir), limits)
+    return evaluations_for(read_valid_packets(spark, tables_dir), limits, keep_chunk)
 
 
 def limit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +233,7 @@ def limit_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each host went over a limit and when it came back."""
-    return ev.breach_episodes(_evaluations(spark, tables_dir))
+    return ev.breach_episodes(_evaluations(spark, tables_dir, keep_chunk=True))
 
 
 def alert_messages(spark: SparkSession, tables_dir: str,

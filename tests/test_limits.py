@@ -1,4 +1,5 @@
 import pytest
+from hypothesis import HealthCheck, given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
 from tapwatch.operators import evaluations as ev
@@ -109,3 +110,54 @@ def test_job_sinks_agree(spark, small):
     assert sorted(messages) == sorted(r.value for r in records.collect())
     assert {r.topic for r in records.collect()} == {"alerts"}
     assert records.where(F.col("key").isNotNull()).count() == 0
+
+
+def _brute_force(rows, periods, values):
+    """Evaluations by direct summation over each bucket's trailing period."""
+    buckets = {}
+    for host, ms, n in rows:
+        key = (host, (ms // 1000 + 1) * 1000)
+        b, p = buckets.get(key, (0, 0))
+        buckets[key] = (b + n, p + 1)
+    out = {}
+    for limit_type in (1, 2):
+        span = max(periods[limit_type], 0) * 1000
+        for host in {h for h, _ in buckets}:
+            status = False
+            for t in sorted(t for h, t in buckets if h == host):
+                wb = sum(b for (h, u), (b, _) in buckets.items() if h == host and t - span <= u <= t)
+                wp = sum(p for (h, u), (_, p) in buckets.items() if h == host and t - span <= u <= t)
+                fact = wb // wp if limit_type == 1 else wb
+                breached = fact > values[limit_type]
+                out[(host, limit_type, t)] = (wb, wp, fact, breached, breached != status)
+                status = breached
+    return out
+
+
+@pytest.mark.parametrize("chunk_s", [1, 2, 3, 7, 3600])
+def test_chunked_series_match_unchunked(spark, chunk_s):
+    limits_df = resolved_limits(scan_settings(lines(spark, EXAMPLE)))
+    buckets = plans.limited_buckets(packets(spark, SAMPLE), limits_df)
+    got = ev.evaluate(ev.trailing_totals(buckets, chunk_s=chunk_s))
+    reference = ev.evaluate(ev.trailing_totals(buckets))
+    cols = ev.EVALUATION_COLUMNS
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, reference.select(*cols).collect()))
+    assert sorted(map(tuple, ev.breach_episodes(got, chunk_s=chunk_s).collect())) == \
+        sorted(map(tuple, ev.breach_episodes(reference.select(*cols)).collect()))
+
+
+@hsettings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 20_000), st.integers(1, 1500)),
+                min_size=1, max_size=25),
+       st.integers(-2, 6), st.integers(-2, 6), st.integers(0, 3))
+def test_random_series_against_brute_force(spark, rows, period1, period2, chunk_s):
+    texts = [f'{{"limitType": 1, "value": 700.0, "period": {period1}}}',
+             f'{{"limitType": 2, "value": 3000.0, "period": {period2}}}']
+    limits_df = resolved_limits(scan_settings(lines(spark, texts)))
+    buckets = plans.limited_buckets(packets(spark, rows), limits_df)
+    got = ev.evaluate(ev.trailing_totals(buckets, chunk_s=chunk_s or 3600)).collect()
+    expected = _brute_force(rows, {1: period1, 2: period2}, {1: 700.0, 2: 3000.0})
+    assert {(r.host_ip, r.limit_type, r.bucket_end_ms - BASE_MS):
+            (r.window_bytes, r.window_packets, r.fact_value, r.breached, r.changed) for r in got} == \
+        {(h, k, t): v for (h, k, t), v in expected.items()}
