@@ -93,17 +93,18 @@ def monitoring_sql(packets_sql: str = VALID_PACKETS_SQL) -> dict[str, str]:
 
     # Alert text.  Whole limit values below 10^7 print as "<digits>.0", like Java
     # prints a double; the settings in use stay in that range.
-    q["alert_messages"] = f"""
+    def _messages_sql(edges: str, status: str) -> str:
+        return f"""
     WITH a AS (
       SELECT host_ip, limit_type, bucket_end_ms,
              md5(host_ip || '|' || limit_type || '|' || bucket_end_ms) AS h,
-             CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || 'Exceeded for ' || host_ip
+             CASE limit_type WHEN 1 THEN 'Threshold' ELSE 'Limit' END || '{status} for ' || host_ip
              || ' ' || bucket_end_ms || ' ms FactValue=' || fact_value || ', ThresholdValue='
              || CASE WHEN limit_value = floor(limit_value) AND abs(limit_value) < 1e7
                      THEN CAST(CAST(limit_value AS BIGINT) AS VARCHAR) || '.0'
                      ELSE CAST(limit_value AS VARCHAR) END
              || ', Period = ' || period_s AS body
-      FROM ({q["limit_alerts"]})
+      FROM ({edges})
     ), i AS (
       SELECT *, h[1:8] || '-' || h[9:12] || '-' || h[13:16] || '-' || h[17:20] || '-' || h[21:32]
                 AS alert_id
@@ -113,6 +114,9 @@ def monitoring_sql(packets_sql: str = VALID_PACKETS_SQL) -> dict[str, str]:
     FROM i
     """
 
+    q["alert_messages"] = _messages_sql(q["limit_alerts"], "Exceeded")
+    q["recovery_messages"] = _messages_sql(q["limit_recoveries"], "Norm")
+
     q["limit_alerts_job"] = f"""
     SELECT host_ip, limit_type, bucket_end_ms, alert_id, body FROM ({q["alert_messages"]})
     """
@@ -150,6 +154,7 @@ LIMIT_ALERTS_SQL = _SQL["limit_alerts"]
 LIMIT_RECOVERIES_SQL = _SQL["limit_recoveries"]
 BREACH_EPISODES_SQL = _SQL["breach_episodes"]
 ALERT_MESSAGES_SQL = _SQL["alert_messages"]
+RECOVERY_MESSAGES_SQL = _SQL["recovery_messages"]
 LIMIT_ALERTS_JOB_SQL = _SQL["limit_alerts_job"]
 KAFKA_ALERT_RECORDS_SQL = _SQL["kafka_alert_records"]
 ALERT_LOG_LINES_SQL = _SQL["alert_log_lines"]
@@ -242,6 +247,12 @@ def alert_messages(spark: SparkSession, tables_dir: str,
     return _alert_messages(_evaluations(spark, tables_dir), include_recoveries)
 
 
+def recovery_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recovery (falling edge) as a "Norm" message, for consumers that track both edges."""
+    evaluations = _evaluations(spark, tables_dir)
+    return _alert_messages(evaluations.where(~evaluations.breached), include_recoveries=True)
+
+
 def kafka_alert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value-only records for the alerts topic, sent when brokers are configured."""
     records = stage(spark, kafka_records(alert_messages(spark, tables_dir)), "kafka-records")

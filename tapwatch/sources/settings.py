@@ -28,8 +28,8 @@ def settings_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     ``wholetext`` keeps one file in one row, so line numbers follow the file
     order; settings files are small configuration files.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
-             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"),
                      F.split(F.col("value"), "\n").alias("lines")))
     return files.select("file_name", F.posexplode("lines").alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -94,6 +94,7 @@ def test_matches_sql(spark, medium, query, sql):
 
 @pytest.mark.parametrize("query,sql", [
     (plans.alert_messages, plans.ALERT_MESSAGES_SQL),
+    (plans.recovery_messages, plans.RECOVERY_MESSAGES_SQL),
     (plans.limit_alerts_job, plans.LIMIT_ALERTS_JOB_SQL),
     (plans.alert_log_lines, plans.ALERT_LOG_LINES_SQL),
 ])

@@ -115,3 +115,26 @@ def test_capture_jobs_agree(spark, small):
     assert scanned.select("path").distinct().count() + sum(p != "truncated" for p in problems.values()) \
         >= spark.read.parquet(f"{small}/capture_files.parquet").count() - 1
     assert raw.capture_alerts_job(spark, small).count() >= 0
+
+
+def test_capture_folder_through_binary_file_reader(spark, tmp_path):
+    folder = tmp_path / "captures"
+    folder.mkdir()
+    (folder / "a.pcap").write_bytes(pcap([SAMPLE_FRAMES["plain"], SAMPLE_FRAMES["vlan"]]))
+    (folder / "b.pcap").write_bytes(pcap([SAMPLE_FRAMES["arp"]], ">"))
+    files = captures.read_capture_files(spark, str(folder), fmt="binaryFile")
+    records = captures.capture_records(files)
+    assert records.count() == 3
+    packets = raw.capture_packet_records(files).collect()
+    assert sorted(r.host_ip for r in packets) == ["10.0.0.7", "10.0.0.7"]
+
+
+def test_settings_straight_from_jsonl_files(spark, tmp_path):
+    from tapwatch.sources.settings import scan_settings, settings_lines_from_files
+    folder = tmp_path / "settings"
+    folder.mkdir()
+    (folder / "limits.jsonl").write_text(
+        '{"limitType": 1, "value": 100.0, "period": 3}\r\n\n{"limitType": 2, "value": 5, "period": 5}\n')
+    lines_df = settings_lines_from_files(spark, str(folder))
+    got = sorted((r.file_name, r.line_no, r.limit_type, r.limit_value) for r in scan_settings(lines_df).collect())
+    assert got == [("limits.jsonl", 1, 1, 100.0), ("limits.jsonl", 3, 2, 5.0)]
