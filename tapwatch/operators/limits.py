@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tapwatch.operators.settings import LIMIT_TYPES
 
 # Host limit tables up to this many rows are broadcast to every task; larger
-# ones are joined with a shuffle.  Settings files name hundreds of hosts.
-BROADCAST_MAX_ROWS = 2_000_000
+# ones are joined with a shuffle.  A row is a host string, a type and two
+# numbers (well under 100 bytes), so the bound keeps a broadcast under about
+# 50 MB.  Settings files name hundreds of hosts.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapwatch.plans import limits, raw, traffic
 from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
 from tapwatch.plans.raw import capture_packet_records
 from tapwatch.schemas import CAPTURE_FILES, CAPTURE_RECORDS, PACKET_LINES, PACKET_RECORDS, PACKETS
@@ -22,6 +23,32 @@ from tapwatch.streaming import jobs
 from tapwatch.streaming.jobs import StreamFolders
 
 WATERMARK_DELAY = "4 hours"
+WATERMARK_DELAY_MS = 4 * 3600 * 1000
+
+
+def closed_up_to_watermark_sql(query_sql: str, packets_sql: str, column: str) -> str:
+    """Rows of ``query_sql`` whose ``column`` is at or before W, the newest event time
+    of ``packets_sql`` minus the watermark delay: what a finished stream has emitted."""
+    return f"""
+SELECT * FROM ({query_sql})
+WHERE {column} <= (SELECT max(epoch_ms(ts)) FROM ({packets_sql})) - {WATERMARK_DELAY_MS}
+"""
+
+
+_LINES = raw.LINE_PACKETS_SQL
+STREAM_PACKET_SOURCE_SQL = traffic.VALID_PACKETS_SQL
+STREAM_LINE_SOURCE_SQL = _LINES
+STREAM_BUCKET_TOTALS_SQL = closed_up_to_watermark_sql(
+    traffic.BUCKET_TOTALS_SQL, traffic.VALID_PACKETS_SQL, "bucket_end_ms")
+STREAM_HOST_STATISTICS_SQL = closed_up_to_watermark_sql(
+    traffic.HOST_STATISTICS_SQL, traffic.VALID_PACKETS_SQL, "window_end_ms")
+STREAM_LIMIT_EVALUATIONS_SQL = closed_up_to_watermark_sql(
+    limits.LIMIT_EVALUATIONS_SQL, traffic.VALID_PACKETS_SQL, "bucket_end_ms")
+MONITOR_STREAM_JOB_SQL = closed_up_to_watermark_sql(
+    limits.LIMIT_ALERTS_JOB_SQL, traffic.VALID_PACKETS_SQL, "bucket_end_ms")
+STREAM_LINE_STATISTICS_SQL = closed_up_to_watermark_sql(
+    raw.LINE_STATISTICS_JOB_SQL, _LINES, "window_end_ms")
+STREAM_LINE_ALERTS_SQL = closed_up_to_watermark_sql(raw.LINE_ALERTS_JOB_SQL, _LINES, "bucket_end_ms")
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:

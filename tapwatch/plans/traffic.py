@@ -35,7 +35,6 @@ WHERE ts IS NULL OR host_ip IS NULL OR wire_len IS NULL OR wire_len <= 0
 """
 
 
-
 def bucket_totals_sql(packets_sql: str = VALID_PACKETS_SQL) -> str:
     """1-second bucket totals per host of the packets ``packets_sql`` returns."""
     return f"""

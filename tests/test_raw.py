@@ -47,7 +47,8 @@ def test_capture_split_both_byte_orders_and_problems(spark):
     two = [SAMPLE_FRAMES["plain"], SAMPLE_FRAMES["arp"]]
     files = [("le.pcap", pcap(two)), ("be.pcap", pcap(two, ">")),
              ("cut.pcap", pcap(two, cut=3)), ("cut_header.pcap", pcap(two)[:24 + 16 + len(two[0]) + 5]),
-             ("empty.pcap", b""), ("header_only.pcap", pcap([])), ("text.pcap", b"hello, this is not a capture"),
+             ("empty.pcap", b""), ("header_only.pcap", pcap([])),
+             ("text.pcap", b"hello, this is not a capture"),
              ("wifi.pcap", pcap(two, link=105))]
     df = spark.createDataFrame([(p, T0, len(c), c) for p, c in files], CAPTURE_FILES)
     records = {(r.path, r.record_no): r for r in captures.capture_records(df).collect()}
@@ -136,5 +137,6 @@ def test_settings_straight_from_jsonl_files(spark, tmp_path):
     (folder / "limits.jsonl").write_text(
         '{"limitType": 1, "value": 100.0, "period": 3}\r\n\n{"limitType": 2, "value": 5, "period": 5}\n')
     lines_df = settings_lines_from_files(spark, str(folder))
-    got = sorted((r.file_name, r.line_no, r.limit_type, r.limit_value) for r in scan_settings(lines_df).collect())
+    got = sorted((r.file_name, r.line_no, r.limit_type, r.limit_value)
+                 for r in scan_settings(lines_df).collect())
     assert got == [("limits.jsonl", 1, 1, 100.0), ("limits.jsonl", 3, 2, 5.0)]

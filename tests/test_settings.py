@@ -37,15 +37,19 @@ def test_scan_types_and_rejects(spark):
     assert sorted(r.line_no for r in settings_rejects(df).collect()) == [2, 3, 4, 5, 10]
 
 
+DEFAULT1 = '{"limitType": 1, "value": 1.0, "period": 1}'
+DEFAULT2 = '{"limitType": 2, "value": 1.0, "period": 1}'
+
+
 def test_validation_cases(spark):
     cases = {
-        "ok": ['{"limitType": 1, "value": 1.0, "period": 1}', '{"limitType": 2, "value": 1.0, "period": 1}'],
-        "one": ['{"limitType": 1, "value": 1.0, "period": 1}'],
-        "same_type": ['{"limitType": 1, "value": 1.0, "period": 1}'] * 2,
-        "three": ['{"limitType": 1, "value": 1.0, "period": 1}'] + ['{"limitType": 2, "value": 1.0, "period": 1}'] * 2,
-        "type3": ['{"limitType": 1, "value": 1.0, "period": 1}', '{"limitType": 3, "value": 1.0, "period": 1}'],
-        "null_type": ['{"limitType": 1, "value": 1.0, "period": 1}', '{"value": 1.0, "period": 1}'],
-        "null_value": ['{"limitType": 1, "value": 1.0, "period": 1}', '{"limitType": 2, "period": 1}'],
+        "ok": [DEFAULT1, DEFAULT2],
+        "one": [DEFAULT1],
+        "same_type": [DEFAULT1] * 2,
+        "three": [DEFAULT1] + [DEFAULT2] * 2,
+        "type3": [DEFAULT1, '{"limitType": 3, "value": 1.0, "period": 1}'],
+        "null_type": [DEFAULT1, '{"value": 1.0, "period": 1}'],
+        "null_value": [DEFAULT1, '{"limitType": 2, "period": 1}'],
         "unreadable": ['nothing here'],
     }
     frames = [lines(spark, texts, name) for name, texts in cases.items()]

@@ -118,3 +118,18 @@ def test_monitor_statistics_table_closes_last_windows(spark, small, watermark):
     run_monitor(spark, packet_stream(spark, small), settings, folders, table)
     expected = traffic.host_statistics(spark, small).where(F.col("window_end_ms") <= watermark)
     assert rows(spark.table(table)) == rows(expected)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (streams.stream_packet_source, streams.STREAM_PACKET_SOURCE_SQL),
+    (streams.stream_bucket_totals, streams.STREAM_BUCKET_TOTALS_SQL),
+    (streams.stream_host_statistics, streams.STREAM_HOST_STATISTICS_SQL),
+    (streams.stream_limit_evaluations, streams.STREAM_LIMIT_EVALUATIONS_SQL),
+    (streams.stream_line_source, streams.STREAM_LINE_SOURCE_SQL),
+    (streams.stream_line_statistics, streams.STREAM_LINE_STATISTICS_SQL),
+    (streams.stream_line_alerts, streams.STREAM_LINE_ALERTS_SQL),
+    (streams.monitor_stream_job, streams.MONITOR_STREAM_JOB_SQL),
+])
+def test_streams_match_sql(spark, small, query, sql):
+    from tests.oracle import assert_same_rows, duck
+    assert_same_rows(query(spark, small), duck(small, sql))

@@ -72,7 +72,8 @@ def test_matches_sql(spark, medium, query, sql):
 
 def test_rejects_and_valid_cover_input(spark, medium):
     total = spark.read.parquet(f"{medium}/packets.parquet").count()
-    assert traffic.packet_source(spark, medium).count() + traffic.packet_rejects(spark, medium).count() == total
+    valid = traffic.packet_source(spark, medium).count()
+    assert valid + traffic.packet_rejects(spark, medium).count() == total
 
 
 def test_statistics_table_append_twice(spark, small):
