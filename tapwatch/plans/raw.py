@@ -45,6 +45,72 @@ SELECT reason, count(*) AS frames FROM (
 WHERE reason IS NOT NULL GROUP BY reason
 """
 
+
+
+def _u32(pos: str) -> str:
+    """DuckDB text for the unsigned 32-bit integer at byte ``pos`` of hex text ``h``,
+    little-endian when ``le`` is true."""
+    be = f"substr(h, 2 * ({pos}) + 1, 8)"
+    le = " || ".join(f"substr(h, 2 * ({pos}) + {k}, 2)" for k in (7, 5, 3, 1))
+    return f"CAST(TRY_CAST(('0x' || CASE WHEN le THEN {le} ELSE {be} END) AS UBIGINT) AS BIGINT)"
+
+
+def _complete(pos: str) -> str:
+    return f"({pos}) + 16 <= n AND ({pos}) + 16 + {_u32(f'({pos}) + 8')} <= n"
+
+
+# Classic capture files walked record by record with a recursive query; a
+# record is complete when its 16-byte header and captured bytes are present.
+_CAPTURE_WALK_SQL = f"""
+WITH RECURSIVE files AS MATERIALIZED (
+  SELECT path, hex(content) AS h, octet_length(content) AS n,
+         CASE substr(hex(content), 1, 8) WHEN 'D4C3B2A1' THEN true
+                                          WHEN 'A1B2C3D4' THEN false END AS le
+  FROM capture_files
+), readable AS MATERIALIZED (
+  SELECT * FROM files WHERE n >= 24 AND le IS NOT NULL AND {_u32('20')} = 1
+), walk(path, h, n, le, pos, record_no) AS (
+  SELECT path, h, n, le, 24, 1 FROM readable WHERE {_complete('24')}
+  UNION ALL
+  SELECT path, h, n, le, pos + 16 + {_u32('pos + 8')}, record_no + 1
+  FROM walk
+  WHERE {_complete(f"pos + 16 + {_u32('pos + 8')}")}
+), records AS MATERIALIZED (
+  SELECT path, record_no, pos, h, n, le FROM walk
+)
+"""
+
+CAPTURE_SCAN_SQL = _CAPTURE_WALK_SQL + f"""
+SELECT path, CAST(record_no AS BIGINT) AS record_no,
+       make_timestamp({_u32('pos')} * 1000000 + {_u32('pos + 4')}) AS ts,
+       {_u32('pos + 12')} AS wire_len,
+       unhex(substr(h, 2 * (pos + 16) + 1, 2 * {_u32('pos + 8')})) AS frame
+FROM records
+"""
+
+CAPTURE_FILE_PROBLEMS_SQL = _CAPTURE_WALK_SQL + f"""
+, ends AS (
+  SELECT path, count(*) AS records, max(pos + 16 + {_u32('pos + 8')}) AS stop
+  FROM records GROUP BY path
+)
+SELECT path, problem, CAST(records AS BIGINT) AS records FROM (
+  SELECT f.path,
+         CASE WHEN f.n < 24 THEN 'too_short'
+              WHEN f.le IS NULL THEN 'bad_magic'
+              WHEN f.path NOT IN (SELECT path FROM readable) THEN 'unsupported_link'
+              WHEN coalesce(e.stop, 24) < f.n THEN 'truncated' END AS problem,
+         CASE WHEN f.path IN (SELECT path FROM readable) THEN coalesce(e.records, 0) ELSE 0 END
+           AS records
+  FROM files f LEFT JOIN ends e USING (path))
+WHERE problem IS NOT NULL
+"""
+
+# Capture records as frames, then the same IPv4 rule as for stored frames.
+_CAPTURE_FRAMES_SQL = f"SELECT ts, wire_len, frame FROM ({CAPTURE_SCAN_SQL})"
+CAPTURE_PACKETS_SQL = IPV4_PACKETS_SQL.replace("FROM frames)", f"FROM ({_CAPTURE_FRAMES_SQL}))")
+CAPTURE_STATISTICS_JOB_SQL = window_statistics_sql(10, CAPTURE_PACKETS_SQL)
+CAPTURE_ALERTS_JOB_SQL = monitoring_sql(CAPTURE_PACKETS_SQL)["limit_alerts_job"]
+
 # Received lines judged as packet records (see tapwatch.sources.lines).
 _LINE_FIELDS_SQL = """
 WITH s AS (

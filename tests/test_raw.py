@@ -106,6 +106,17 @@ def test_matches_sql(spark, medium, query, sql):
     assert_same_rows(query(spark, medium), duck(medium, sql))
 
 
+@pytest.mark.parametrize("query,sql", [
+    (raw.capture_scan, raw.CAPTURE_SCAN_SQL),
+    (raw.capture_file_problems, raw.CAPTURE_FILE_PROBLEMS_SQL),
+    (raw.capture_packets, raw.CAPTURE_PACKETS_SQL),
+    (raw.capture_statistics_job, raw.CAPTURE_STATISTICS_JOB_SQL),
+    (raw.capture_alerts_job, raw.CAPTURE_ALERTS_JOB_SQL),
+])
+def test_captures_match_recursive_sql(spark, small, query, sql):
+    assert_same_rows(query(spark, small), duck(small, sql))
+
+
 def test_capture_jobs_agree(spark, small):
     packets = raw.capture_packets(spark, small)
     stats = raw.capture_statistics_job(spark, small, table="capture_stats")
