@@ -133,3 +133,14 @@ def test_monitor_statistics_table_closes_last_windows(spark, small, watermark):
 def test_streams_match_sql(spark, small, query, sql):
     from tests.oracle import assert_same_rows, duck
     assert_same_rows(query(spark, small), duck(small, sql))
+
+
+@pytest.mark.parametrize("stream,batch,column", [
+    (streams.stream_capture_statistics, raw.capture_statistics_job, "window_end_ms"),
+    (streams.stream_capture_alerts, raw.capture_alerts_job, "bucket_end_ms"),
+])
+def test_capture_streams_equal_batch_up_to_watermark(spark, small, stream, batch, column):
+    packets = raw.capture_packets(spark, small)
+    latest = packets.agg(F.max(F.unix_millis("ts"))).first()[0]
+    expected = batch(spark, small).where(F.col(column) <= latest - DELAY_MS)
+    assert rows(stream(spark, small)) == rows(expected)
