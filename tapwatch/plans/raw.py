@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapwatch.operators.traffic import host_statistics
 from tapwatch.plans.limits import alerts_job, monitoring_sql
@@ -165,19 +166,23 @@ def frame_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.frame_drops(_frames(spark, tables_dir))
 
 
-def report_capture_problems(spark: SparkSession, files: DataFrame,
+def report_capture_problems(spark: SparkSession, walked: DataFrame,
                             folder: str | None = None) -> str:
-    """Write the problem files of ``files`` to a report folder and return it."""
+    """Write the problem files of a capture walk to a report folder and return it."""
     folder = folder or new_run_folder(spark, "capture-problems")
-    write_quarantine(captures.capture_problems(files), folder)
+    write_quarantine(captures.problems_of(walked), folder)
     return folder
 
 
 def capture_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every complete frame record of the capture files; problem files are reported."""
-    files = _capture_files(spark, tables_dir)
-    report_capture_problems(spark, files)
-    return captures.capture_records(files)
+    """Every complete frame record of the capture files; problem files are reported.
+
+    The files are walked once; the walk is staged so the report and the
+    records both read it.
+    """
+    walked = stage(spark, captures.walk_captures(_capture_files(spark, tables_dir)), "capture-walk")
+    report_capture_problems(spark, walked)
+    return captures.records_of(walked)
 
 
 def capture_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,19 +195,44 @@ def capture_packet_records(files: DataFrame) -> DataFrame:
     return frames.ipv4_packets(captures.records_as_frames(captures.capture_records(files)))
 
 
+def decoded_walk(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """One staged pass over capture files: IPv4 packets plus the per-file verdicts.
+
+    Frames are decoded right after the walk, so only ``ts, host_ip,
+    wire_len`` of each packet and one verdict row per file are written.
+    """
+    walked = captures.walk_captures(files)
+    kept = (walked.where(F.col("record_no").isNotNull() & frames.carries_ipv4())
+            .select("ts", frames.destination().alias("host_ip"), "wire_len",
+                    F.lit(None).cast("string").alias("path"),
+                    F.lit(None).cast("string").alias("problem"),
+                    F.lit(None).cast("bigint").alias("records"),
+                    F.lit(1).cast("bigint").alias("record_no")))
+    verdicts = (walked.where(F.col("record_no").isNull())
+                .select(F.lit(None).cast("timestamp").alias("ts"),
+                        F.lit(None).cast("string").alias("host_ip"),
+                        F.lit(None).cast("bigint").alias("wire_len"),
+                        "path", "problem", "records", "record_no"))
+    return stage(spark, kept.unionByName(verdicts), "capture-decoded")
+
+
+def _packets_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("record_no").isNotNull()).select("ts", "host_ip", "wire_len")
+
+
 def capture_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch job: decode capture files into a packet table others can read."""
-    files = _capture_files(spark, tables_dir)
-    report_capture_problems(spark, files)
-    return stage(spark, capture_packet_records(files), "capture-packets")
+    decoded = decoded_walk(spark, _capture_files(spark, tables_dir))
+    report_capture_problems(spark, decoded)
+    return _packets_of(decoded)
 
 
 def capture_statistics_job(spark: SparkSession, tables_dir: str,
                            table: str = "host_statistics") -> DataFrame:
     """Batch job: capture files in, 10-second window statistics appended to the ORC table."""
-    files = _capture_files(spark, tables_dir)
-    report_capture_problems(spark, files)
-    return write_statistics(spark, host_statistics(capture_packet_records(files)), table)
+    decoded = decoded_walk(spark, _capture_files(spark, tables_dir))
+    report_capture_problems(spark, decoded)
+    return write_statistics(spark, host_statistics(_packets_of(decoded)), table)
 
 
 def capture_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

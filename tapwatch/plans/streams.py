@@ -111,8 +111,9 @@ def stream_line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_capture_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frame records of capture files as they arrive; problem files are reported."""
     folders = StreamFolders(new_run_folder(spark, "stream-captures"))
-    query = jobs.foreach_batch(capture_file_stream(spark, tables_dir),
-                               _split_handler(captures.capture_records, captures.capture_problems,
+    walked = captures.walk_captures(capture_file_stream(spark, tables_dir))
+    query = jobs.foreach_batch(walked,
+                               _split_handler(captures.records_of, captures.problems_of,
                                               f"{folders.root}/records", f"{folders.root}/problems"),
                                folders.checkpoint("captures"))
     query.awaitTermination()

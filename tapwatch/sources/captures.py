@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapwatch.schemas import CAPTURE_FILES, CAPTURE_PROBLEMS, CAPTURE_RECORDS
 
@@ -77,57 +78,61 @@ def walk_capture(content: bytes, keep_records: bool = True):
     return records, None, count
 
 
-RECORDS_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()),
-                           ("ts", pa.timestamp("us", tz="UTC")), ("wire_len", pa.int64()),
-                           ("frame", pa.binary())])
-PROBLEMS_ARROW = pa.schema([("path", pa.string()), ("problem", pa.string()),
-                            ("records", pa.int64())])
+WALK = T.StructType(CAPTURE_RECORDS.fields + [
+    T.StructField("problem", T.StringType()),
+    T.StructField("records", T.LongType()),
+])
+WALK_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()),
+                        ("ts", pa.timestamp("us", tz="UTC")), ("wire_len", pa.int64()),
+                        ("frame", pa.binary()), ("problem", pa.string()),
+                        ("records", pa.int64())])
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per file: one row per complete record, then one verdict row (null record_no)."""
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            if content is None:
-                continue
-            records, _, _ = walk_capture(content)
-            if not records:
-                continue
+            content = contents[i].as_py() or b""
+            records, problem, count = walk_capture(content)
             view = memoryview(content)
+            n = len(records)
             yield pa.RecordBatch.from_arrays([
-                pa.array([path] * len(records), pa.string()),
-                pa.array(range(1, len(records) + 1), pa.int64()),
-                pa.array([s * 1_000_000 + us for s, us, _, _, _ in records],
+                pa.array([path] * (n + 1), pa.string()),
+                pa.array(list(range(1, n + 1)) + [None], pa.int64()),
+                pa.array([s * 1_000_000 + us for s, us, _, _, _ in records] + [None],
                          pa.int64()).cast(pa.timestamp("us", tz="UTC")),
-                pa.array([orig for _, _, orig, _, _ in records], pa.int64()),
-                pa.array([bytes(view[start:start + n]) for _, _, _, start, n in records],
+                pa.array([orig for _, _, orig, _, _ in records] + [None], pa.int64()),
+                pa.array([bytes(view[start:start + k]) for _, _, _, start, k in records] + [None],
                          pa.binary()),
-            ], schema=RECORDS_ARROW)
+                pa.array([None] * n + [problem], pa.string()),
+                pa.array([None] * n + [count], pa.int64()),
+            ], schema=WALK_ARROW)
 
 
-def _problem_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out_paths, problems, counts = [], [], []
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py() or b""
-            _, problem, count = walk_capture(content, keep_records=False)
-            if problem is not None:
-                out_paths.append(path)
-                problems.append(problem)
-                counts.append(count)
-        if out_paths:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_paths, pa.string()), pa.array(problems, pa.string()),
-                 pa.array(counts, pa.int64())], schema=PROBLEMS_ARROW)
+def walk_captures(files: DataFrame) -> DataFrame:
+    """One pass over capture files: their complete records and one verdict row per file.
+
+    Verdict rows have a null ``record_no`` and carry ``problem`` (null for a
+    whole readable capture) and ``records``, the complete records read.
+    Jobs that need both outputs walk the files once and split this result.
+    """
+    return files.select("path", "content").mapInArrow(_walk_batches, WALK)
+
+
+def records_of(walked: DataFrame) -> DataFrame:
+    return walked.where(F.col("record_no").isNotNull()).select(*CAPTURE_RECORDS.fieldNames())
+
+
+def problems_of(walked: DataFrame) -> DataFrame:
+    return (walked.where(F.col("record_no").isNull() & F.col("problem").isNotNull())
+            .select(*CAPTURE_PROBLEMS.fieldNames()))
 
 
 def capture_records(files: DataFrame) -> DataFrame:
     """One row per complete record of every readable Ethernet capture file."""
-    return files.select("path", "content").mapInArrow(_split_batches, CAPTURE_RECORDS)
+    return records_of(walk_captures(files))
 
 
 def capture_problems(files: DataFrame) -> DataFrame:
@@ -135,7 +140,7 @@ def capture_problems(files: DataFrame) -> DataFrame:
 
     ``records`` counts the complete records before a truncation.
     """
-    return files.select("path", "content").mapInArrow(_problem_batches, CAPTURE_PROBLEMS)
+    return problems_of(walk_captures(files))
 
 
 def records_as_frames(records: DataFrame) -> DataFrame:
