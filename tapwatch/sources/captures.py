@@ -88,6 +88,30 @@ WALK_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()),
                         ("records", pa.int64())])
 
 
+# Records per output Arrow batch, so a large capture file streams back to the
+# JVM in bounded pieces instead of one batch holding all of its frames.
+RECORDS_PER_BATCH = 8192
+
+
+def _record_batch(path: str, view: memoryview, records: list, first_no: int,
+                  verdict: tuple | None) -> pa.RecordBatch:
+    n = len(records)
+    rows = n + (verdict is not None)
+    problem, count = verdict if verdict is not None else (None, None)
+    tail = [None] if verdict is not None else []
+    return pa.RecordBatch.from_arrays([
+        pa.array([path] * rows, pa.string()),
+        pa.array(list(range(first_no, first_no + n)) + tail, pa.int64()),
+        pa.array([s * 1_000_000 + us for s, us, _, _, _ in records] + tail,
+                 pa.int64()).cast(pa.timestamp("us", tz="UTC")),
+        pa.array([orig for _, _, orig, _, _ in records] + tail, pa.int64()),
+        pa.array([bytes(view[start:start + k]) for _, _, _, start, k in records] + tail,
+                 pa.binary()),
+        pa.array([None] * n + ([problem] if verdict is not None else []), pa.string()),
+        pa.array([None] * n + ([count] if verdict is not None else []), pa.int64()),
+    ], schema=WALK_ARROW)
+
+
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per file: one row per complete record, then one verdict row (null record_no)."""
     for batch in batches:
@@ -97,18 +121,10 @@ def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             content = contents[i].as_py() or b""
             records, problem, count = walk_capture(content)
             view = memoryview(content)
-            n = len(records)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([path] * (n + 1), pa.string()),
-                pa.array(list(range(1, n + 1)) + [None], pa.int64()),
-                pa.array([s * 1_000_000 + us for s, us, _, _, _ in records] + [None],
-                         pa.int64()).cast(pa.timestamp("us", tz="UTC")),
-                pa.array([orig for _, _, orig, _, _ in records] + [None], pa.int64()),
-                pa.array([bytes(view[start:start + k]) for _, _, _, start, k in records] + [None],
-                         pa.binary()),
-                pa.array([None] * n + [problem], pa.string()),
-                pa.array([None] * n + [count], pa.int64()),
-            ], schema=WALK_ARROW)
+            for first in range(0, len(records), RECORDS_PER_BATCH):
+                chunk = records[first:first + RECORDS_PER_BATCH]
+                yield _record_batch(path, view, chunk, first + 1, None)
+            yield _record_batch(path, view, [], len(records) + 1, (problem, count))
 
 
 def walk_captures(files: DataFrame) -> DataFrame:

@@ -162,3 +162,14 @@ def test_random_series_against_brute_force(spark, rows, period1, period2, chunk_
     assert {(r.host_ip, r.limit_type, r.bucket_end_ms - BASE_MS):
             (r.window_bytes, r.window_packets, r.fact_value, r.breached, r.changed) for r in got} == \
         {(h, k, t): v for (h, k, t), v in expected.items()}
+
+
+def test_limit_join_without_broadcast_gives_same_rows(spark):
+    """Above the broadcast bound the host limits are joined with a shuffle instead."""
+    from tapwatch.operators.limits import attach_limits
+    from tapwatch.operators.traffic import bucket_totals
+    limits_df = resolved_limits(scan_settings(lines(spark, EXAMPLE)))
+    buckets = bucket_totals(packets(spark, SAMPLE))
+    broadcast = attach_limits(buckets, limits_df)
+    shuffled = attach_limits(buckets, limits_df, max_broadcast_rows=0)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
