@@ -144,3 +144,26 @@ def test_capture_streams_equal_batch_up_to_watermark(spark, small, stream, batch
     latest = packets.agg(F.max(F.unix_millis("ts"))).first()[0]
     expected = batch(spark, small).where(F.col(column) <= latest - DELAY_MS)
     assert rows(stream(spark, small)) == rows(expected)
+
+
+def test_monitor_restart_keeps_statistics_and_alerts_whole(spark, small, watermark):
+    """Stop after the first half of the arrivals, restart on the same checkpoints."""
+    from tapwatch.plans.streams import run_monitor
+    from tapwatch.schemas import PACKET_RECORDS
+    from tapwatch.sinks.tables import run_database
+    from tapwatch.sources.settings import read_settings_lines
+
+    folders = StreamFolders(new_run_folder(spark, "test-monitor-restart"))
+    source = f"{folders.root}/source"
+    table = f"{run_database(spark, 'test-monitor-restart')}.host_statistics"
+    settings = read_settings_lines(spark, f"{small}/limit_rules.parquet")
+    records = spark.read.parquet(f"{small}/packets.parquet")
+    cut = records.agg(F.expr("percentile_approx(unix_millis(received_at), 0.5)")).first()[0]
+    for half in (F.unix_millis("received_at") <= cut, F.unix_millis("received_at") > cut):
+        records.where(half).coalesce(1).write.parquet(source, mode="append")
+        stream = spark.readStream.schema(PACKET_RECORDS).parquet(source)
+        alerts = run_monitor(spark, stream, settings, folders, table)
+    expected_alerts = limits.limit_alerts_job(spark, small).where(F.col("bucket_end_ms") <= watermark)
+    assert rows(alerts) == rows(expected_alerts)
+    expected_stats = traffic.host_statistics(spark, small).where(F.col("window_end_ms") <= watermark)
+    assert rows(spark.table(table)) == rows(expected_stats)
