@@ -27,6 +27,16 @@ def read_packet_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PACKET_LINES).parquet(path)
 
 
+def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Received lines straight from text files, one row per line.
+
+    A line file carries no receive time of its own, so each line takes its
+    file's modification time; lines with their own epoch-ms field keep that.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_modification_time").alias("received_at"), "value")
+
+
 def _fields() -> Column:
     text = F.btrim(F.regexp_replace(F.col("value"), "^\\ufeff", ""), F.lit(STRIP))
     return F.transform(F.split(text, ",", -1), lambda f: F.btrim(f, F.lit(STRIP)))

@@ -151,3 +151,25 @@ def test_settings_straight_from_jsonl_files(spark, tmp_path):
     got = sorted((r.file_name, r.line_no, r.limit_type, r.limit_value)
                  for r in scan_settings(lines_df).collect())
     assert got == [("limits.jsonl", 1, 1, 100.0), ("limits.jsonl", 3, 2, 5.0)]
+
+
+def test_lines_from_text_files(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    (folder / "feed-1.txt").write_text("10.0.0.7,60\n10.0.0.7,60,1704067200100\nhost,wirelen\n")
+    received = lines.lines_from_text_files(spark, str(folder))
+    good = lines.line_packets(received).collect()
+    assert sorted(r.wire_len for r in good) == [60, 60]
+    assert lines.line_rejects(received).count() == 1
+    assert all(r.ts is not None for r in good)
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_packet_records_in_other_formats(spark, small, tmp_path, fmt):
+    from tapwatch.sources.packets import read_packet_records, valid_packets
+    original = spark.read.parquet(f"{small}/packets.parquet")
+    (original.write.format(fmt).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .save(str(tmp_path / fmt)))
+    again = valid_packets(read_packet_records(spark, str(tmp_path / fmt), fmt))
+    assert sorted(map(tuple, again.collect())) == \
+        sorted(map(tuple, valid_packets(read_packet_records(spark, f"{small}/packets.parquet")).collect()))
