@@ -123,13 +123,22 @@ def resolved_limits(settings: DataFrame, validated: bool = False) -> DataFrame:
                     F.col("line_no").alias("from_line")))
 
 
-def check_valid(validation: DataFrame, file_name: str) -> None:
-    """Raise :class:`InvalidSettings` unless ``file_name`` passed validation.
+def default_verdict(settings: DataFrame) -> str | None:
+    """Reason why one file's defaults are unusable, or None when they are valid.
 
-    Only the one verdict row reaches the driver.
+    Same rule as :func:`validate_settings`, for the rows of a single file:
+    one aggregation per limit type of the defaults, and only those few
+    counts reach the driver.
     """
-    rows = validation.where(F.col("file_name") == file_name).select("valid", "reason").collect()
-    if not rows:
-        raise InvalidSettings(file_name, "missing")
-    if not rows[0]["valid"]:
-        raise InvalidSettings(file_name, rows[0]["reason"])
+    complete = F.col("limit_value").isNotNull() & F.col("period_s").isNotNull()
+    counts = (settings.where(F.col("host_ip").isNull())
+              .groupBy("limit_type")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(complete).alias("n_complete"))
+              .collect())
+    c = sum(r["n"] if r["limit_type"] is None else r["n"] * r["n"] for r in counts)
+    if c != 2:
+        return "default_count"
+    usable = {r["limit_type"] for r in counts if r["n"] == 1 and r["n_complete"] == 1}
+    if not {1, 2} <= usable:
+        return "default_content"
+    return None

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapwatch.operators.settings import (check_valid, fill_defaults, last_wins,
-                                         resolved_limits, validate_settings)
+from tapwatch.operators.settings import (InvalidSettings, default_verdict, fill_defaults,
+                                         last_wins, resolved_limits, validate_settings)
 from tapwatch.session import table_path
 from tapwatch.sinks.tables import stage
 from tapwatch.sources.settings import read_settings_lines, scan_settings, settings_rejects
@@ -146,9 +146,10 @@ def load_limits(spark: SparkSession, lines: DataFrame,
     Raises :class:`~tapwatch.operators.settings.InvalidSettings` with the
     reason when the file's defaults are not usable.
     """
-    own = lines.where(lines.file_name == file_name)
-    settings = scan_settings(own)
-    check_valid(validate_settings(settings, own), file_name)
+    settings = scan_settings(lines.where(lines.file_name == file_name))
+    reason = default_verdict(settings)
+    if reason is not None:
+        raise InvalidSettings(file_name, reason)
     return stage(spark, resolved_limits(settings, validated=True), "limits-snapshot")
 
 

@@ -95,3 +95,13 @@ def test_rows_partition_the_input(spark, small):
     blank = lines_df.where(F.col("line").rlike(r"^\s*$")).count()
     assert (plans.settings_scan(spark, small).count() + plans.settings_scan_rejects(spark, small).count()
             + blank == lines_df.count())
+
+
+def test_single_file_verdict_agrees_with_validation(spark, small):
+    from tapwatch.operators.settings import default_verdict
+    lines_df = spark.read.parquet(f"{small}/limit_rules.parquet")
+    settings_df = scan_settings(lines_df)
+    expected = {r.file_name: r.reason for r in validate_settings(settings_df, lines_df).collect()}
+    for file_name, reason in expected.items():
+        own = settings_df.where(F.col("file_name") == file_name)
+        assert default_verdict(own) == reason, file_name
