@@ -140,12 +140,12 @@ def test_chunked_series_match_unchunked(spark, chunk_s):
     limits_df = resolved_limits(scan_settings(lines(spark, EXAMPLE)))
     buckets = plans.limited_buckets(packets(spark, SAMPLE), limits_df)
     got = ev.evaluate(ev.trailing_totals(buckets, chunk_s=chunk_s))
-    reference = ev.evaluate(ev.trailing_totals(buckets))
+    unchunked = ev.evaluate(ev.trailing_totals(buckets))
     cols = ev.EVALUATION_COLUMNS
     assert sorted(map(tuple, got.select(*cols).collect())) == \
-        sorted(map(tuple, reference.select(*cols).collect()))
+        sorted(map(tuple, unchunked.select(*cols).collect()))
     assert sorted(map(tuple, ev.breach_episodes(got, chunk_s=chunk_s).collect())) == \
-        sorted(map(tuple, ev.breach_episodes(reference.select(*cols)).collect()))
+        sorted(map(tuple, ev.breach_episodes(unchunked.select(*cols)).collect()))
 
 
 @hsettings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
