@@ -38,6 +38,14 @@ CAPTURE_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# The fixed schema of Spark's binaryFile source (for streams of arriving files).
+BINARY_FILES = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType()),
+])
+
 CAPTURE_RECORDS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("record_no", T.LongType()),

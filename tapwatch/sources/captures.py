@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapwatch.schemas import CAPTURE_FILES, CAPTURE_PROBLEMS, CAPTURE_RECORDS
+from tapwatch.schemas import BINARY_FILES, CAPTURE_FILES, CAPTURE_PROBLEMS, CAPTURE_RECORDS
 
 # Magic number as it appears in the first four bytes of a file, per byte order.
 MAGIC_LITTLE_ENDIAN = bytes.fromhex("d4c3b2a1")
@@ -43,6 +43,19 @@ def read_capture_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return spark.read.schema(CAPTURE_FILES).format(fmt).load(path)
 
 
+def stream_capture_files(spark: SparkSession, folder: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Capture files arriving in ``folder``, as a stream of whole files.
+
+    The file source remembers which files it has read in the query's
+    checkpoint, so each file is read once, also across restarts.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
+
+
 def walk_capture(content: bytes, keep_records: bool = True):
     """``(records, problem, complete_records)`` of one file.
 

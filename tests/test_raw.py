@@ -173,3 +173,18 @@ def test_packet_records_in_other_formats(spark, small, tmp_path, fmt):
     again = valid_packets(read_packet_records(spark, str(tmp_path / fmt), fmt))
     assert sorted(map(tuple, again.collect())) == \
         sorted(map(tuple, valid_packets(read_packet_records(spark, f"{small}/packets.parquet")).collect()))
+
+
+def test_capture_folder_as_a_stream(spark, tmp_path):
+    from tapwatch.session import new_run_folder
+    from tapwatch.streaming import jobs
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.pcap").write_bytes(pcap([SAMPLE_FRAMES["plain"], SAMPLE_FRAMES["vlan"]]))
+    (folder / "b.pcap").write_bytes(pcap([SAMPLE_FRAMES["arp"]])[:-3])
+    out = new_run_folder(spark, "test-capture-stream")
+    walked = captures.walk_captures(captures.stream_capture_files(spark, str(folder), 1))
+    jobs.write_files(walked, f"{out}/walk", f"{out}/checkpoint").awaitTermination()
+    result = spark.read.parquet(f"{out}/walk")
+    assert captures.records_of(result).count() == 2
+    assert [tuple(r) for r in captures.problems_of(result).collect()] == [(f"file:{folder}/b.pcap", "truncated", 0)]
