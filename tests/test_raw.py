@@ -187,4 +187,5 @@ def test_capture_folder_as_a_stream(spark, tmp_path):
     jobs.write_files(walked, f"{out}/walk", f"{out}/checkpoint").awaitTermination()
     result = spark.read.parquet(f"{out}/walk")
     assert captures.records_of(result).count() == 2
-    assert [tuple(r) for r in captures.problems_of(result).collect()] == [(f"file:{folder}/b.pcap", "truncated", 0)]
+    problems = [tuple(r) for r in captures.problems_of(result).collect()]
+    assert problems == [(f"file:{folder}/b.pcap", "truncated", 0)]
