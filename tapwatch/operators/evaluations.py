@@ -160,7 +160,7 @@ def breach_episodes(evaluations: DataFrame, chunk_s: int = CHUNK_S) -> DataFrame
         evaluations = evaluations.withColumn("chunk", ((t - F.pmod(t, length)) / length).cast("bigint"))
     rising = F.col("changed") & F.col("breached")
     local = evaluations.withColumn("local", F.sum(rising.cast("int")).over(_running()))
-    offsets = (local.groupBy(*CHUNKED).agg(F.count_if(rising).alias("rises"))
+    offsets = (evaluations.groupBy(*CHUNKED).agg(F.count_if(rising).alias("rises"))
                .select(*CHUNKED, F.coalesce(F.sum("rises").over(
                    Window.partitionBy(*SERIES).orderBy("chunk")
                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")))
