@@ -184,9 +184,12 @@ def alert_handler(folders: StreamFolders, kafka_servers: str | None = None,
 
 
 def start_alerts(spark: SparkSession, folders: StreamFolders, limits: DataFrame,
-                 kafka_servers: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                 kafka_servers: str | None = None, trigger: dict | None = None,
+                 include_recoveries: bool = False) -> StreamingQuery:
+    """Alerts (and, when asked, recoveries) from the stored buckets, per micro-batch."""
     return foreach_batch(evaluations_from_store(spark, folders, limits),
-                         alert_handler(folders, kafka_servers), folders.checkpoint("alerts"), trigger)
+                         alert_handler(folders, kafka_servers, include_recoveries),
+                         folders.checkpoint("alerts"), trigger)
 
 
 ALERT_ROWS = ("host_ip string, limit_type int, bucket_end_ms bigint, alert_id string, "

@@ -167,3 +167,19 @@ def test_monitor_restart_keeps_statistics_and_alerts_whole(spark, small, waterma
     assert rows(alerts) == rows(expected_alerts)
     expected_stats = traffic.host_statistics(spark, small).where(F.col("window_end_ms") <= watermark)
     assert rows(spark.table(table)) == rows(expected_stats)
+
+
+def test_stream_alerts_with_recoveries(spark, small, watermark):
+    from tapwatch.plans.limits import limits_from_tables, recovery_messages
+    from tapwatch.plans.streams import packet_stream
+
+    folders = StreamFolders(new_run_folder(spark, "test-recoveries"))
+    jobs.start_bucket_store(packet_stream(spark, small), folders).awaitTermination()
+    jobs.start_alerts(spark, folders, limits_from_tables(spark, small),
+                      include_recoveries=True).awaitTermination()
+    sent = jobs.read_alerts(spark, folders)
+    up_to_w = F.col("bucket_end_ms") <= watermark
+    expected = (limits.limit_alerts_job(spark, small).where(up_to_w)
+                .unionByName(recovery_messages(spark, small).where(up_to_w)
+                             .select("host_ip", "limit_type", "bucket_end_ms", "alert_id", "body")))
+    assert rows(sent) == rows(expected)
