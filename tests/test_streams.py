@@ -183,3 +183,23 @@ def test_stream_alerts_with_recoveries(spark, small, watermark):
                 .unionByName(recovery_messages(spark, small).where(up_to_w)
                              .select("host_ip", "limit_type", "bucket_end_ms", "alert_id", "body")))
     assert rows(sent) == rows(expected)
+
+
+def test_running_monitor_publishes_watermarks_on_a_timer(spark, small):
+    from tapwatch.plans.limits import limits_from_tables
+    from tapwatch.plans.streams import packet_stream
+    from tapwatch.sinks.tables import run_database
+    from tapwatch.streaming.monitor import start_monitor
+
+    folders = StreamFolders(new_run_folder(spark, "test-running"))
+    table = f"{run_database(spark, 'test-running')}.host_statistics"
+    monitor = start_monitor(spark, packet_stream(spark, small), limits_from_tables(spark, small),
+                            folders, table, interval="1 second")
+    try:
+        monitor.run(seconds=4, publish_every=1)
+        assert all(q.isActive for q in monitor.queries)
+    finally:
+        monitor.stop()
+    markers = spark.read.parquet(folders.watermarks).where(F.col("host_ip").isNull())
+    assert markers.count() >= 1
+    assert not any(q.isActive for q in monitor.queries)
