@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwatch.functions.time import window_end_ms
+from tapwatch.functions.time import parse_duration_s, window_end_ms
 from tapwatch.sources.packets import valid_packets
 
 PROGRESS_ROWS = "batch bigint, max_event_ms bigint"
@@ -63,6 +63,15 @@ def late_packet_handler(report_folder: str, delay_ms: int, bucket_s: int = 1,
     return handle
 
 
+def start_late_packet_report(packets: DataFrame, report_folder: str, checkpoint: str,
+                             delay: str = "4 hours", trigger: dict | None = None):
+    """Run the late-packet report over a packet stream; returns the streaming query."""
+    handler = late_packet_handler(report_folder, parse_duration_s(delay) * 1000)
+    return (packets.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 LATE_ROWS = ("ts timestamp, host_ip string, wire_len bigint, watermark_ms bigint, "
              "too_late_for string, batch bigint")
 
