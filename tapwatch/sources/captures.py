@@ -15,15 +15,21 @@ parallel, and only the path and content columns cross into Python.
 from __future__ import annotations
 
 import struct
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapwatch.schemas import BINARY_FILES, CAPTURE_FILES, CAPTURE_PROBLEMS, CAPTURE_RECORDS
 
+# Tasks run functions of this module; ship them by value so executors do not
+# need their own installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Magic number as it appears in the first four bytes of a file, per byte order.
 MAGIC_LITTLE_ENDIAN = bytes.fromhex("d4c3b2a1")
 MAGIC_BIG_ENDIAN = bytes.fromhex("a1b2c3d4")
