@@ -13,9 +13,12 @@ overlap by at least the threshold (Jaccard), and groups are what links connect.
 * Classes that agree in all slots of a band meet in a bucket.  At an overlap
   of 0.75, 32 bands of 4 slots miss a pair with a probability of 5 in a million.
 * Links are confirmed on the full sets.  In a bucket, only classes that aren't
-  connected yet need comparing.  While that would be many pairs, one class of
-  each bucket is compared with the others and then leaves it; the groups found
-  so far make the rest few.
+  connected yet need comparing.  First, one class of each bucket is compared
+  with the others: the one that meets most others in all its buckets, as the
+  original of many copies does.  This is repeated while it settles at least half
+  of the open pairs.  What is left is compared in full: pair by pair in small
+  buckets, and in large ones in blocks of bounded size, each text of which is
+  taken apart once for all its pairs.
 
 Null and empty texts have an empty set and are linked with nothing, as are
 rows without an id.  Rows that repeat an id count as one document.
@@ -26,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +42,12 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: A pair goes on to verification unless its signatures agree in so much less
-#: than the threshold that chance explains it less than once in a million.
-MARGIN = 0.2
-#: Pairs compared at once, for each class: below this, buckets are finished off.
-PAIRS_PER_CLASS = 4
+#: than the threshold that chance hardly explains it (four standard deviations).
+MARGIN = 0.16
+#: Larger buckets are compared as pairs of blocks with about this many shingles.
+BLOCK_SHINGLES = 500_000
+#: Up to so many classes, a bucket's pairs are joined instead.
+SMALL_BUCKET = 32
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -135,21 +141,55 @@ def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
             at = end
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are links."""
+def _linked(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between unconnected classes in two blocks of a bucket (or one)."""
+    found = [(text + rows.start, hashes) for rows, text, hashes in shingle_sets(pa.array(block["text"], pa.string()))]
+    text = np.concatenate([x[0] for x in found])
+    codes = np.unique(np.concatenate([x[1] for x in found]), return_inverse=True)[1]
+    first = np.searchsorted(text, np.arange(len(block) + 1))
+    sizes, own, held = np.diff(first), np.zeros(codes.max() + 1, dtype=bool), []
+    ids, component, side = (block[c].to_numpy() for c in ("id", "component", "own"))
+    between = block["one"].iat[0] != block["two"].iat[0]
+    for i in range(len(ids)):
+        own[codes[first[i]: first[i + 1]]] = True
+        shared = np.add.reduceat(own[codes], first[:-1], dtype=np.int64)
+        own[codes[first[i]: first[i + 1]]] = False
+        linked = (100 * shared >= percent * (sizes[i] + sizes - shared)) & (component[i] < component)
+        held.append([(ids[i], j) for j in ids[linked & (side != side[i]) if between else linked]])
+    return pd.DataFrame([pair for pairs in held for pair in pairs], columns=["a", "b"], dtype="int64")
+
+
+def _agreeing(pairs: DataFrame, signatures: DataFrame, least: int) -> DataFrame:
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(signatures.select(F.col("id").alias(side), F.col("signature").alias(f"sig_{side}")), side)
     agree = F.size(F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.substring(
         "sig_a", 2 * i + 1, F.lit(2)) == F.substring("sig_b", 2 * i + 1, F.lit(2))))
-    pairs = pairs.where(agree >= int((percent / 100 - MARGIN) * SLOTS)).select("a", "b").checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(needed, "id", "left_semi").checkpoint()
+    return pairs.where(agree >= least).select("a", "b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are links."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: _overlaps(batches, percent), "a long, b long")
 
 
+def _remaining(members: DataFrame, classes: DataFrame, texts: DataFrame, least: int, percent: int) -> DataFrame:
+    """All links between unconnected classes that share a bucket."""
+    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+    other = small.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
+    joined = small.withColumnRenamed("id", "a").join(other, "bucket").where("component < other")
+    large = large.join(classes.select("id", "n_shingles"), "id")
+    blocks = large.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = large.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(texts, "id").select(
+        "bucket", "id", "component", "text", "own", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"))
+    compared = blocks.groupBy("bucket", "one", "two").applyInPandas(lambda block: _linked(block, percent), "a long, b long")
+    return _verified(_agreeing(joined, classes, least), texts, percent).union(compared)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row for each of ``docs(doc_id, text)``: n_shingles, component_id and kept.
 
@@ -163,7 +203,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = features.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")).checkpoint()
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    n_classes = classes.count()
 
     width = 2 * BAND_SLOTS
     members = classes.select("id", F.posexplode(F.transform(
@@ -171,32 +210,33 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .alias("band", "key")).select("id", F.xxhash64("band", "key").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(shared, "bucket").withColumn("component", F.col("id")).checkpoint()
-    links = None
+    texts = texts.join(members.select("id").distinct(), "id", "left_semi").checkpoint()
+    least = int((percent / 100 - MARGIN) * SLOTS)
+    links, before = None, None
     while True:
-        by_component = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-        open_buckets = by_component.groupBy("bucket").agg(
-            F.min(F.struct("n", "id", "component")).alias("pivot"),
-            (F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))).alias("pairs")).where("pairs > 0").checkpoint()
-        pairs = open_buckets.agg(F.sum("pairs") / 2).first()[0]
+        open_buckets = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.sum("n").alias("n"), ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+        ).where("pairs > 0")
+        members = members.join(open_buckets, "bucket").checkpoint()
+        pairs = members.agg(F.sum(F.col("pairs") / F.col("n"))).first()[0]
         if not pairs:
             break
-        last = pairs <= PAIRS_PER_CLASS * n_classes
+        last = before is not None and pairs > before / 2
         if last:
-            other = members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            found = members.join(open_buckets.select("bucket"), "bucket").withColumnRenamed("id", "a").join(
-                other, "bucket").where("component < other")
+            new = _remaining(members, classes, texts, least, percent)
         else:
-            found = members.join(open_buckets.select("bucket", "pivot"), "bucket").where(
-                "component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
-        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = _verified(found, texts, classes, percent)
+            met = members.groupBy("id").agg(F.sum("n").alias("met"))
+            pivots = members.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id", "component")).alias("pivot")).checkpoint()
+            found = _agreeing(members.join(pivots, "bucket").where("component != pivot.component").select(
+                F.col("pivot.id").alias("a"), F.col("id").alias("b")), classes, least)
+            new = _verified(found, texts, percent)
         links = connected(new if links is None else new.union(links))
         if last:
             break
-        members = members.join(open_buckets.select("bucket", F.col("pivot.id").alias("done")), "bucket").where(
-            "id != done").drop("component", "done").join(links, "id", "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component")).checkpoint()
-        links = links.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        compared = pivots.select("bucket", F.col("pivot.id").alias("id"))
+        members = members.select("bucket", "id").join(compared, ["bucket", "id"], "left_anti").join(links, "id", "left").select(
+            "bucket", "id", F.coalesce("component", "id").alias("component"))
+        links, before = links.select(F.col("id").alias("a"), F.col("component").alias("b")), pairs
 
     if links is not None:
         links = links.toDF("id", "component")
