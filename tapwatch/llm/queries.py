@@ -7,16 +7,20 @@ runs, or two implementations, are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwatch.llm.archives import archive_pages, page_of, read_archives
 from tapwatch.llm.byte_pairs import BytePairs, decode_tokens, default_vocabulary, encode_texts
 from tapwatch.llm.decontamination import benchmark_matches
 from tapwatch.llm.near_duplicates import near_duplicate_groups
 from tapwatch.llm.quality import quality_verdicts
+from tapwatch.llm.repeats import remove_repeats
 from tapwatch.llm.secrets import BASE_RULES, find_secrets
 from tapwatch.llm.toxicity import learn, toxicity_scores
-from tapwatch.session import table_path
+from tapwatch.session import new_run_folder, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +74,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("secrets", lambda x: x["kind"])
     counts = [F.size(F.filter(kinds, F.lit(rule.kind).__eq__)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words without passages that stand earlier in the corpus, as counts and a digest."""
+    return remove_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as its WARC record tells it, after a round trip through archives in the shared folder."""
+    folder = new_run_folder(spark, "archives")
+    folder = folder if "://" in folder or folder.startswith("file:") else "file://" + os.path.abspath(folder)
+    archive_pages(_table(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))
