@@ -16,6 +16,8 @@ from tapwatch.llm.archives import archive_pages, page_of, read_archives
 from tapwatch.llm.byte_pairs import BytePairs, decode_tokens, default_vocabulary, encode_texts
 from tapwatch.llm.decontamination import benchmark_matches
 from tapwatch.llm.near_duplicates import near_duplicate_groups
+from tapwatch.llm.page_text import extract_text, trained_chain
+from tapwatch.llm.personal_data import KINDS, find_personal_data, trained_tagger
 from tapwatch.llm.quality import quality_verdicts
 from tapwatch.llm.repeats import remove_repeats
 from tapwatch.llm.secrets import BASE_RULES, find_secrets
@@ -89,3 +91,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive_pages(_table(spark, tables_dir, "pages"), folder)
     return read_archives(spark, folder).select(
         page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's main text."""
+    return extract_text(_table(spark, tables_dir, "pages"), trained_chain()).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document: counts of what patterns find, and all places."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"), trained_tagger())
+    base = F.filter("spans", lambda x: x["plain"])
+    kinds = F.transform(base, lambda x: x["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
