@@ -1,10 +1,10 @@
 """Connected groups of linked ids, found as a distributed union-find.
 
 Every task first joins its own links with an ordinary union-find, so that a
-group of any size leaves it as one link for each id.  What is left of the
-groups is joined over the cluster: in each round every id points its larger,
-then its smaller neighbours to the smallest id it knows, until nothing moves.
-No group is ever gathered in one place.
+group of any size leaves it as one link for each id.  If few links are left, by
+their count, one more union-find joins them.  Else the groups are joined over
+the cluster: in each round every id points its larger, then its smaller
+neighbours to the smallest id it knows, until nothing moves.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from tapwatch.session import ensure_checkpoint_dir
 
 
-def _local_forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+#: Links that one task joins at most.
+FEW_LINKS = 200_000
+
+
+def _local_forest(batches: Iterator[pd.DataFrame], names: tuple[str, str] = ("a", "b")) -> Iterator[pd.DataFrame]:
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -35,7 +39,8 @@ def _local_forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if a != b:
                 parent[max(a, b)] = min(a, b)
     ids = list(parent)
-    yield pd.DataFrame({"a": ids, "b": [root(x) for x in ids]}, dtype="int64").query("a != b")
+    found = pd.DataFrame({"a": ids, "b": [root(x) for x in ids]}, dtype="int64")
+    yield found[found["a"] != found["b"]].set_axis(names, axis=1)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", "least")).distinct()
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)`` that isn't its component's smallest id.
 
     Links may repeat, point either way or from an id to itself; none may be
@@ -61,6 +66,8 @@ def connected(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long"))
     links = links.mapInPandas(_local_forest, "a long, b long").checkpoint()
+    if links.count() <= few:
+        return links.coalesce(1).mapInPandas(lambda batches: _local_forest(batches, ("id", "component")), "id long, component long").checkpoint()
     state = None
     while True:
         found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()

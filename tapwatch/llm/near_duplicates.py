@@ -15,8 +15,8 @@ overlap by at least the threshold (Jaccard), and groups are what links connect.
 * Links are confirmed on the full sets.  In a bucket, only classes that aren't
   connected yet need comparing.  First, one class of each bucket is compared
   with the others: the one that meets most others in all its buckets, as the
-  original of many copies does.  This is repeated while it settles at least half
-  of the open pairs.  What is left is compared in full: pair by pair in small
+  original of many copies does.  This is repeated while there are many open
+  pairs and it settles at least half of them.  What is left is compared in full: pair by pair in small
   buckets, and in large ones in blocks of bounded size, each text of which is
   taken apart once for all its pairs.
 
@@ -46,6 +46,8 @@ SLOTS = BANDS * BAND_SLOTS
 MARGIN = 0.16
 #: Larger buckets are compared as pairs of blocks with about this many shingles.
 BLOCK_SHINGLES = 500_000
+#: So many open pairs for each place in a bucket are few.
+FEW_PAIRS = 20
 #: Up to so many classes, a bucket's pairs are joined instead.
 SMALL_BUCKET = 32
 
@@ -218,10 +220,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.sum("n").alias("n"), ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
         ).where("pairs > 0")
         members = members.join(open_buckets, "bucket").checkpoint()
-        pairs = members.agg(F.sum(F.col("pairs") / F.col("n"))).first()[0]
+        pairs, n_members = members.agg(F.sum(F.col("pairs") / F.col("n")), F.count("*")).first()
         if not pairs:
             break
-        last = before is not None and pairs > before / 2
+        last = before is not None and (pairs > before / 2 or pairs < FEW_PAIRS * n_members)
         if last:
             new = _remaining(members, classes, texts, least, percent)
         else:
