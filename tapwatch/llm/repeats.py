@@ -7,8 +7,10 @@ seed carries fingerprints of the windows that it can be extended to on either
 side; windows that also start earlier (in a smaller doc_id, or earlier in the
 same document) match, and adjoining matches add up to whole repeats.
 
-Only seeds travel, about one for six words.  They reach a task sorted, as a
-stream, and a seed with one occurrence, as most have, is dropped at once.
+Only seeds travel, about one for six words.  Of seeds with the same windows that
+a task meets together, just the first has to; the others are known to repeat it,
+so a passage with countless copies doesn't flood the task that its seeds go to.
+Seeds arrive sorted, as a stream, and one that occurs once is dropped at once.
 
 Words are separated by white space.  Null and empty texts have none.  Documents
 without an id keep all words and match nothing.
@@ -47,12 +49,28 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 at[smaller] = starts[smaller] + k
             new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             text = words.text_of_word()[starts[new]]
-            ends = np.append(new, len(starts)).astype(np.int32) * 4
+            ids_of, begin = ids[words.rows.start + text], starts[new] - words.first[text]
+            counts = np.diff(np.append(new, len(starts)))
+            place = np.arange(len(starts)) - np.repeat(new, counts)
+            prints = np.add.reduceat(mix(windows[starts] + place.astype(np.uint64)), new) + least[new]
+            order = np.lexsort((begin, ids_of, prints))
+            first = np.append(True, prints[order][1:] != prints[order][:-1])
+            first = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+            known = np.zeros(len(new), dtype=bool)
+            known[order] = (ids_of[first] != ids_of[order]) | (begin[first] != begin[order])
+            sent = np.repeat(~known, counts)
+            ends = np.append(0, np.cumsum(np.where(known, 0, counts))).astype(np.int32) * 4
             packed = pa.Array.from_buffers(pa.binary(), len(new), [
-                None, pa.py_buffer(ends), pa.py_buffer((windows[starts] >> np.uint64(32)).astype(np.uint32))])
+                None, pa.py_buffer(ends), pa.py_buffer((windows[starts[sent]] >> np.uint64(32)).astype(np.uint32))])
+            seeds = np.where(known, mix(ids_of.astype(np.uint64)), least[new])  # what is known may go anywhere
             yield pa.RecordBatch.from_arrays([
-                pa.array(least[new].view(np.int64)), pa.array(ids[words.rows.start + text]),
-                pa.array((starts[new] - words.first[text]).astype(np.int32)), packed], names=["seed", "doc_id", "start", "windows"])
+                pa.array(seeds.view(np.int64)), pa.array(ids_of), pa.array(begin.astype(np.int32)), packed,
+                pa.array(np.where(known, counts, 0).astype(np.int32))], names=["seed", "doc_id", "start", "windows", "known"])
+
+
+def _ranges(ids: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], names=["doc_id", "start", "end"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -61,6 +79,8 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
     for batch in batches:
         if not batch.num_rows:
             continue
+        known = batch.filter(pa.compute.greater(batch.column(4), 0))
+        yield _ranges(known.column(1), known.column(2).to_numpy(), known.column(2).to_numpy() + known.column(4).to_numpy() - 1 + window)
         seeds = batch.column(0).to_numpy()
         again = np.append(seeds[0] == last, seeds[1:] == seeds[:-1])
         often = again | np.append(again[1:], True)  # the last one may go on in the next batch
@@ -86,9 +106,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         begins = np.append(True, (np.diff(hit) != 1) | (np.diff(row[hit]) != 0))[: len(hit)]
         at = np.flatnonzero(begins)
         stops = np.append(at[1:], len(hit)) - 1
-        yield pa.RecordBatch.from_arrays([
-            pa.array(ids[hit[at]]), pa.array(start[hit[at]].astype(np.int32)),
-            pa.array((start[hit[stops[: len(at)]]] + window).astype(np.int32))], names=["doc_id", "start", "end"])
+        yield _ranges(pa.array(ids[hit[at]]), start[hit[at]], start[hit[stops[: len(at)]]] + window)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +129,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row for each of ``docs(doc_id, text)``: n_words, n_removed and kept, the words left."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     seeds = docs.where("doc_id is not null").mapInArrow(
-        lambda batches: _seeds(batches, window), "seed long, doc_id long, start int, windows binary")
+        lambda batches: _seeds(batches, window), "seed long, doc_id long, start int, windows binary, known int")
     repeated = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "start").mapInArrow(
         lambda batches: _repeated(batches, window), "doc_id long, start int, end int")
     ranges = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
