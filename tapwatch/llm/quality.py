@@ -104,6 +104,9 @@ def adaptive_thresholds(counted: DataFrame) -> DataFrame:
     usable = counted.where(F.col("n_words") >= LEAST_WORDS)
     sketches = usable.groupBy("lang", "source").agg(F.count("*").alias("n"), *(
         F.kll_sketch_agg_double(F.expr(rate).cast("double")).alias(name) for name, (rate, _) in RATES.items())).checkpoint()
+    if sketches.isEmpty():
+        none = F.struct(*(F.lit(None).cast("double").alias(name) for name in RATES))
+        return sketches.select("lang", "source", none.alias("fences"))
     fences = F.struct(*(_fence(F.col(name), width).alias(name) for name, (_, width) in RATES.items()))
 
     def merged(*keys: str) -> DataFrame:
