@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapwatch.schemas import LONGEST_PERIOD_S
 from tapwatch.session import ensure_checkpoint_dir
 
 SERIES = ["host_ip", "limit_type"]
@@ -47,8 +48,9 @@ def trailing_totals(limited_buckets: DataFrame, chunk_s: int = CHUNK_S) -> DataF
     period long, one chunk back is always enough.  The only shuffle is keyed
     by host, type and chunk, and the result keeps a ``chunk`` column.
     """
-    reach = F.greatest(F.col("period_s"), F.lit(0)) * F.lit(1000)
-    length = F.greatest(F.col("period_s"), F.lit(chunk_s)) * F.lit(1000)
+    period = F.least(F.col("period_s"), F.lit(LONGEST_PERIOD_S))
+    reach = F.greatest(period, F.lit(0)) * F.lit(1000)
+    length = F.greatest(period, F.lit(chunk_s)) * F.lit(1000)
     t = F.col("bucket_end_ms")
     chunk = (t - F.pmod(t, length)) / length
     chunk = chunk.cast("bigint")

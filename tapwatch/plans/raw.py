@@ -262,11 +262,13 @@ def line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_statistics_job(spark: SparkSession, tables_dir: str,
                         table: str = "host_statistics") -> DataFrame:
     """Batch job: received lines in, 10-second window statistics appended to the ORC table."""
-    packets = good_lines(spark, _lines(spark, tables_dir), new_run_folder(spark, "line-quarantine"))
+    received, quarantine = _lines(spark, tables_dir), new_run_folder(spark, "line-quarantine")
+    write_quarantine(lines.untimed_lines(received), quarantine + "-packets")
+    packets = good_lines(spark, received, quarantine).where("ts IS NOT NULL")
     return write_statistics(spark, host_statistics(packets), table)
 
 
 def line_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch job: received lines and settings in, alerts out."""
     settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
-    return alerts_job(spark, lambda: lines.line_packets(_lines(spark, tables_dir)), settings)
+    return alerts_job(spark, lambda: lines.timed_line_packets(_lines(spark, tables_dir)), settings)

@@ -142,7 +142,7 @@ def stream_host_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_line_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 10-second windows of a stream of received lines."""
-    return _statistics_job(spark, lines.line_packets(line_stream(spark, tables_dir)),
+    return _statistics_job(spark, lines.timed_line_packets(line_stream(spark, tables_dir)),
                            "stream-line-statistics")
 
 
@@ -178,7 +178,7 @@ def _alerts_job(spark: SparkSession, tables_dir: str, packets_of, purpose: str)
 def stream_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming alerts from received lines, with breach state across micro-batches."""
     return _alerts_job(spark, tables_dir,
-                       lambda: lines.line_packets(line_stream(spark, tables_dir)), "stream-line-alerts")
+                       lambda: lines.timed_line_packets(line_stream(spark, tables_dir)), "stream-line-alerts")
 
 
 def stream_capture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,7 @@ EVALUATIONS = T.StructType([
     T.StructField("breached", T.BooleanType()),
     T.StructField("changed", T.BooleanType()),
 ])
+
+# Longer trailing periods (over 3,000 years) mean "everything so far"; times in
+# milliseconds stay within 64 bits.
+LONGEST_PERIOD_S = 100_000_000_000

@@ -50,17 +50,29 @@ def _parsed(lines: DataFrame) -> DataFrame:
     epoch_ms = F.when(millis.rlike(DIGITS), millis.try_cast("bigint"))
     ts = (F.when(n == 2, F.col("received_at"))
           .when(epoch_ms <= MAX_TIMESTAMP_MS, F.timestamp_millis(epoch_ms)))
-    good = ((n >= 2) & (n <= 3) & (host != "") & ~host.rlike(r"(?U)\s")
-            & (wire_len >= 1) & ts.isNotNull())
+    good = ((n == 2) | (n == 3) & epoch_ms.isNotNull()) & (host != "") & ~host.rlike(r"(?U)\s") & (wire_len >= 1)
     return with_fields.select("received_at", "value", F.coalesce(good, F.lit(False)).alias("good"),
                               ts.alias("ts"), host.alias("host_ip"), wire_len.alias("wire_len"))
 
 
 def line_packets(lines: DataFrame) -> DataFrame:
-    """``ts, host_ip, wire_len`` for every good line, repeats kept."""
+    """``ts, host_ip, wire_len`` for every good line, repeats kept.
+
+    ``ts`` is null where the line's time is beyond any timestamp.
+    """
     return _parsed(lines).where("good").select("ts", "host_ip", "wire_len")
 
 
+def timed_line_packets(lines: DataFrame) -> DataFrame:
+    """The good lines whose time is known, which is what totals need."""
+    return line_packets(lines).where("ts IS NOT NULL")
+
+
+def untimed_lines(lines: DataFrame) -> DataFrame:
+    """Good lines that no total can count, with the reason."""
+    return _parsed(lines).where("good AND ts IS NULL").select("received_at", "value", F.lit("null_ts").alias("reason"))
+
+
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not packet records, exactly as received."""
     return _parsed(lines).where(~F.col("good")).select("received_at", "value")

@@ -58,6 +58,17 @@ def _integral(value: Column, target: str) -> Column:
     return F.when(exact == F.floor(exact), exact.try_cast(target))
 
 
+def _is_one_value(line: Column) -> Column:
+    """Whether the line is one JSON value and nothing else.
+
+    The parser stops after the first value; inside a list and inside an object,
+    anything after it is an error in at least one of the two.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"l":'), line, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     """Every line with its verdict and typed fields.
 
@@ -67,8 +78,8 @@ def _typed(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.select(
         "file_name", "line_no", "line",
-        F.col("line").rlike(r"^\s*$").alias("blank"),
-        F.try_parse_json(F.col("line")).alias("v"))
+        F.col("line").rlike(r"(?U)^[\s\p{Z}]*$").alias("blank"),
+        F.when(_is_one_value(F.col("line")), F.try_parse_json(F.col("line"))).alias("v"))
     fields = parsed.select(
         "*", *[F.variant_get(F.col("v"), f"$.{key}", "variant").alias(name)
                for name, key in KEYS.items()])
