@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: an array of kind, start and end, by start."""
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
     kinds = candidates(docs, rules).withColumnRenamed("doc_id", "_doc_id")
-    flagged = docs.join(kinds, docs["doc_id"] == kinds["_doc_id"], "left").drop("_doc_id")
+    flagged = docs.join(kinds, docs["doc_id"].eqNullSafe(kinds["_doc_id"]), "left").drop("_doc_id")
     text, found = F.col("text"), []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
@@ -119,12 +119,22 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark; n_chars, if there, follows."""
+    """``docs`` with every secret in ``text`` replaced by a mark; n_chars, if there, follows.
+
+    Secrets that overlap share one mark.
+    """
     columns, text = docs.columns, F.col("text")
-    for rule in rules:
-        text = F.regexp_replace(text, rule.pattern, mark)
-    found = find_secrets(docs, rules)
-    out = found.withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def cut(so_far: Column, span: Column) -> Column:
+        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
+        parts = F.concat(so_far["parts"], F.array(before, F.lit(mark)))
+        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= so_far["at"], parts).otherwise(so_far["parts"]).alias("parts"))
+
+    hidden = F.aggregate("secrets", start, cut, lambda x: F.concat(
+        F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+    out = find_secrets(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, hidden).otherwise(text))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return out.select(*columns)
