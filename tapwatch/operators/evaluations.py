@@ -96,6 +96,14 @@ def _status_before_chunks(scored: DataFrame) -> DataFrame:
         F.coalesce(F.lag("last_breached", 1).over(by_chunk), F.lit(False)).alias("breached_before"))
 
 
+def _scored(trailing: DataFrame) -> DataFrame:
+    fact = (F.when(F.col("limit_type") == 1, F.expr("window_bytes div window_packets"))
+            .otherwise(F.col("window_bytes")))
+    return (trailing
+            .withColumn("fact_value", fact.cast("bigint"))
+            .withColumn("breached", F.col("fact_value") > F.col("limit_value")))
+
+
 def evaluate(trailing: DataFrame) -> DataFrame:
     """Breach status and change flag for every host, type and bucket with traffic.
 
@@ -107,13 +115,8 @@ def evaluate(trailing: DataFrame) -> DataFrame:
     the shared checkpoint folder) because both that table and the result
     read it.  Output: the evaluation columns plus ``chunk``.
     """
-    fact = (F.when(F.col("limit_type") == 1, F.expr("window_bytes div window_packets"))
-            .otherwise(F.col("window_bytes")))
     in_chunk = Window.partitionBy(*CHUNKED).orderBy("bucket_end_ms")
-    scored = (trailing
-              .withColumn("fact_value", fact.cast("bigint"))
-              .withColumn("breached", F.col("fact_value") > F.col("limit_value"))
-              .withColumn("previous", F.lag("breached", 1).over(in_chunk)))
+    scored = _scored(trailing).withColumn("previous", F.lag("breached", 1).over(in_chunk))
     # Both the per-chunk table and the result read the scored series: write
     # it once to the shared checkpoint folder instead of computing it twice.
     ensure_checkpoint_dir(scored.sparkSession)
@@ -139,9 +142,12 @@ def falling_edges(evaluations: DataFrame) -> DataFrame:
     return evaluations.where(F.col("changed") & ~F.col("breached")).select(*EDGE_COLUMNS)
 
 
-def rule_rows(evaluations: DataFrame, limit_type: int) -> DataFrame:
-    """One rule's evaluations without the type column."""
-    return (evaluations.where(F.col("limit_type") == limit_type)
+def rule_rows(limited_buckets: DataFrame, limit_type: int) -> DataFrame:
+    """One rule for every host and bucket with traffic, without the change flag.
+
+    Only this rule's rows are expanded, and nothing is written on the way.
+    """
+    return (_scored(trailing_totals(limited_buckets.where(F.col("limit_type") == limit_type)))
             .select("host_ip", "bucket_end_ms", "fact_value", "limit_value", "period_s",
                     "breached"))
 

@@ -9,7 +9,7 @@ is listed twice for a type, the later line wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIMIT_TYPES = (1, 2)
@@ -97,30 +97,17 @@ def resolved_limits(settings: DataFrame, validated: bool = False) -> DataFrame:
     ``validated`` set the caller has already checked the files; otherwise
     invalid files are left out first.
 
-    A validated file has exactly one default per type, so filling is a
-    window over ``(file, type)`` and the last line per host and type is a
-    window over ``(file, host, type)``.  Both windows are satisfied by one
-    hash partitioning on the file name: a single shuffle of a small table.
+    A validated file has exactly one default per type, so joining them fills
+    each host row once; a large file is spread over tasks by host.
     """
     if not validated:
         verdicts = validate_settings(settings, settings.select("file_name"))
         settings = settings.join(verdicts.where(F.col("valid")).select("file_name"),
                                  "file_name", "left_semi")
-    typed = settings.where(F.col("limit_type").isin(*LIMIT_TYPES)).repartition("file_name")
-    is_default = F.col("host_ip").isNull()
-    per_type = Window.partitionBy("file_name", "limit_type")
-    filled = typed.select(
-        "file_name", "host_ip", "limit_type", "line_no",
-        F.coalesce("limit_value", F.max(F.when(is_default, F.col("limit_value"))).over(per_type))
-        .alias("limit_value"),
-        F.coalesce("period_s", F.max(F.when(is_default, F.col("period_s"))).over(per_type))
-        .alias("period_s"))
-    newest_first = Window.partitionBy("file_name", "host_ip", "limit_type").orderBy(
-        F.col("line_no").desc())
-    return (filled.withColumn("rank", F.row_number().over(newest_first))
-            .where(is_default | (F.col("rank") == 1))
-            .select("host_ip", "limit_type", "limit_value", "period_s",
-                    F.col("line_no").alias("from_line")))
+    typed = settings.where(F.col("limit_type").isin(*LIMIT_TYPES))
+    columns = ["host_ip", "limit_type", "limit_value", "period_s", F.col("line_no").alias("from_line")]
+    defaults = typed.where(F.col("host_ip").isNull()).select(*columns)
+    return defaults.unionByName(last_wins(fill_defaults(typed), None).select(*columns))
 
 
 def default_verdict(settings: DataFrame) -> str | None:

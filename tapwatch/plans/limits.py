@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.operators import evaluations as ev
+from tapwatch.operators.alerts import alert_history, unreadable_records
 from tapwatch.operators.alerts import alert_messages as _alert_messages
 from tapwatch.operators.limits import attach_limits
 from tapwatch.operators.traffic import bucket_totals
@@ -12,7 +13,7 @@ from tapwatch.plans.settings import ACTIVE_SETTINGS_FILE, SETTINGS_LOAD_JOB_SQL,
 from tapwatch.plans.traffic import VALID_PACKETS_SQL, bucket_totals_sql, read_valid_packets
 from tapwatch.session import new_run_folder, table_path
 from tapwatch.sinks.alerts import kafka_records, send_to_kafka, write_alert_log
-from tapwatch.sinks.tables import stage
+from tapwatch.sinks.tables import stage, write_quarantine
 from tapwatch.sources.settings import read_settings_lines
 
 # Session setting naming the Kafka brokers that receive alerts.
@@ -187,10 +188,14 @@ def _evaluations(spark: SparkSession, tables_dir: str, keep_chunk: bool = False)
     return evaluations_for(read_valid_packets(spark, tables_dir), limits, keep_chunk)
 
 
+def _limited_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    limits = limits_from_tables(spark, tables_dir)
+    return limited_buckets(read_valid_packets(spark, tables_dir), limits)
+
+
 def limit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's limits for both types attached to every traffic bucket of that host."""
-    limits = limits_from_tables(spark, tables_dir)
-    return (limited_buckets(read_valid_packets(spark, tables_dir), limits)
+    return (_limited_buckets(spark, tables_dir)
             .select("host_ip", "bucket_end_ms", "limit_type", "limit_value", "period_s",
                     "from_default"))
 
@@ -205,8 +210,7 @@ def host_effective_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trailing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and packets over each host's own trailing period, per bucket and type."""
-    limits = limits_from_tables(spark, tables_dir)
-    return (ev.trailing_totals(limited_buckets(read_valid_packets(spark, tables_dir), limits))
+    return (ev.trailing_totals(_limited_buckets(spark, tables_dir))
             .select("host_ip", "limit_type", "bucket_end_ms", "period_s", "window_bytes",
                     "window_packets"))
 
@@ -218,12 +222,12 @@ def limit_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean-packet-size rule (type 1) per host and bucket."""
-    return ev.rule_rows(_evaluations(spark, tables_dir), 1)
+    return ev.rule_rows(_limited_buckets(spark, tables_dir), 1)
 
 
 def volume_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trailing-volume rule (type 2) per host and bucket."""
-    return ev.rule_rows(_evaluations(spark, tables_dir), 2)
+    return ev.rule_rows(_limited_buckets(spark, tables_dir), 2)
 
 
 def limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,6 +274,16 @@ def alert_log_lines(spark: SparkSession, tables_dir: str,
     return spark.read.text(folder)
 
 
+def store_alert_history(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
+    """Write delivered alert records as the typed table ``table`` and return it.
+
+    Records that aren't alert messages go to a quarantine folder.
+    """
+    write_quarantine(unreadable_records(records), new_run_folder(spark, "alert-quarantine"))
+    alert_history(records).write.format("orc").saveAsTable(table)
+    return spark.table(table)
+
+
 def publish_alerts(spark: SparkSession, evaluations: DataFrame,
                    include_recoveries: bool = False, log_folder: str | None = None) -> DataFrame:
     """Format alerts once, send them to Kafka and the alert log, return them.

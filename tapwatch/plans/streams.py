@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapwatch.plans import limits, raw, traffic
 from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
+from tapwatch.operators.traffic import checked_statistics
 from tapwatch.plans.raw import capture_packet_records
 from tapwatch.schemas import CAPTURE_FILES, CAPTURE_RECORDS, PACKET_LINES, PACKET_RECORDS, PACKETS
 from tapwatch.session import new_run_folder, table_path
@@ -152,6 +153,30 @@ def stream_capture_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
                            "stream-capture-statistics")
 
 
+DAILY_STATISTICS_FROM_BUCKETS_SQL = f"""
+WITH b AS ({STREAM_BUCKET_TOTALS_SQL}), s AS (
+  SELECT (((bucket_end_ms - 1000) // 86400000) + 1) * 86400000 AS window_end_ms, host_ip,
+         sum(bytes) AS bytes, sum(packets) AS packets
+  FROM b GROUP BY ALL
+), p AS (
+  SELECT ((epoch_ms(ts) // 86400000) + 1) * 86400000 AS window_end_ms, host_ip,
+         sum(wire_len) AS bytes, count(*) AS packets
+  FROM ({traffic.VALID_PACKETS_SQL}) GROUP BY ALL
+)
+SELECT p.window_end_ms, p.host_ip, CAST(coalesce(s.bytes, 0) AS BIGINT) AS traffic_consumed,
+       s.bytes / s.packets AS avg_packet_bytes,
+       CAST(p.bytes - coalesce(s.bytes, 0) AS BIGINT) AS missing_bytes,
+       CAST(p.packets - coalesce(s.packets, 0) AS BIGINT) AS missing_packets
+FROM p LEFT JOIN s USING (window_end_ms, host_ip)
+"""
+
+
+def daily_statistics_from_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics from the stream's bucket store, checked against the packets themselves."""
+    return checked_statistics(stream_bucket_totals(spark, tables_dir),
+                              traffic.read_valid_packets(spark, tables_dir), window_s=86400)
+
+
 def snapshot_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the active settings file and freeze its limits for this start."""
     settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
@@ -189,7 +214,8 @@ def stream_capture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, folders: StreamFolders,
-                table: str, kafka_servers: str | None = None) -> DataFrame:
+                table: str, kafka_servers: str | None = None,
+                include_recoveries: bool = False) -> DataFrame:
     """One start of the monitor until the available input is processed.
 
     Settings are read and validated first, at every start; an invalid file
@@ -203,7 +229,8 @@ def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, fo
     bucket_query.awaitTermination()
     jobs.publish_watermark(spark, bucket_query, folders)
     statistics = jobs.start_statistics_from_store(spark, folders, table)
-    alerts = jobs.start_alerts(spark, folders, limits, kafka_servers)
+    alerts = jobs.start_alerts(spark, folders, limits, kafka_servers,
+                               include_recoveries=include_recoveries)
     jobs.await_all(statistics, alerts)
     return jobs.read_alerts(spark, folders)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwatch.operators.merge import merge_statistics
 from tapwatch.operators.traffic import bucket_totals as _bucket_totals
 from tapwatch.operators.traffic import host_statistics as _host_statistics
+from tapwatch.operators.traffic import top_hosts
 from tapwatch.session import new_run_folder, table_path
 from tapwatch.schemas import STATISTICS
 from tapwatch.sinks.tables import append_statistics, run_database, stage, write_quarantine
@@ -132,6 +133,28 @@ def statistics_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+HOURLY_TOP_HOSTS_SQL = """
+WITH w AS (
+  SELECT window_end_ms, host_ip,
+         max(CASE WHEN traffic_consumed < 0 THEN traffic_consumed + 4294967296 ELSE traffic_consumed END) AS b
+  FROM stat_archive GROUP BY ALL
+), h AS (
+  SELECT CAST(floor((window_end_ms - 10000) / 3600000.0) + 1 AS BIGINT) * 3600000 AS hour_end_ms, host_ip,
+         CAST(sum(b) AS BIGINT) AS host_bytes
+  FROM w GROUP BY ALL
+)
+SELECT hour_end_ms, host_ip,
+       1 + (SELECT count(*) FROM h o WHERE o.hour_end_ms = h.hour_end_ms AND o.host_bytes > h.host_bytes) AS rank,
+       host_bytes, host_bytes / nullif(sum(host_bytes) OVER (PARTITION BY hour_end_ms), 0) AS share
+FROM h QUALIFY rank <= 10
+"""
+
+
+def hourly_top_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hosts with most traffic in each hour of the stored statistics."""
+    return top_hosts(spark.read.schema(STATISTICS).parquet(table_path(tables_dir, "stat_archive")))
+
+
 def statistics_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert fresh window statistics into the archived statistics store."""
     store = spark.read.schema(STATISTICS).parquet(table_path(tables_dir, "stat_archive"))

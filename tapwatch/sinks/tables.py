@@ -13,25 +13,50 @@ STATISTICS_DDL = """CREATE TABLE IF NOT EXISTS {table} (
   host_ip STRING,
   traffic_consumed BIGINT,
   avg_packet_bytes DOUBLE
-) USING orc{location}"""
+) USING orc{location} TBLPROPERTIES ('{key}' = '{writer}')"""
 
+# Table property that says who appends to a statistics table: "batch" or "stream".
+WRITER_PROPERTY = "tapwatch.writer"
 
-def default_table_location(spark: SparkSession, table: str) -> str:
+
+class TableOfOtherWriter(RuntimeError):
+    """Batch jobs and streams can't share a statistics table."""
+
+
+def default_table_location(spark: SparkSession, table: str, writer: str = "batch") -> str:
     """Folder of a table in the shared folder: the table outlives any one catalog."""
-    return f"{shared_root(spark)}/tables/{table.replace('.', '/')}"
+    folder = "tables" if writer == "batch" else "streamed-tables"
+    return f"{shared_root(spark)}/{folder}/{table.replace('.', '/')}"
 
 
-def create_statistics_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+def create_statistics_table(spark: SparkSession, table: str, location: str | None = None,
+                            writer: str = "batch") -> None:
     """Create the unpartitioned ORC statistics table when it does not exist yet.
 
     Tables in the session's default database get an explicit folder in the
     shared root, so a later session with a fresh catalog appends to the same
     files instead of failing on an existing managed location.
+
+    Once a stream has written to a table, Spark lists only the stream's files,
+    and rows that batch jobs appended would vanish.  So a table belongs to one
+    kind of writer, with a folder of its own; the other gets an error.
+    :func:`create_statistics_view` shows both.
     """
     if location is None and "." not in table:
-        location = default_table_location(spark, table)
+        location = default_table_location(spark, table, writer)
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(STATISTICS_DDL.format(table=table, location=where))
+    spark.sql(STATISTICS_DDL.format(table=table, location=where, key=WRITER_PROPERTY, writer=writer))
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    owner = properties.get(WRITER_PROPERTY, writer)
+    if owner != writer:
+        raise TableOfOtherWriter(f"{table} is written by {owner} jobs; give the {writer} job a table of its own")
+
+
+def create_statistics_view(spark: SparkSession, view: str, batch_table: str, stream_table: str) -> None:
+    """A view of all statistics: those of batch jobs and those of a stream."""
+    create_statistics_table(spark, batch_table)
+    create_statistics_table(spark, stream_table, writer="stream")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {batch_table} UNION ALL SELECT * FROM {stream_table}")
 
 
 def append_statistics(spark: SparkSession, statistics: DataFrame, table: str,

@@ -86,9 +86,9 @@ def write_statistics_table(spark: SparkSession, statistics: DataFrame, table: st
 
     The table is owned by this stream: its files are listed through the
     sink's log, so rows appended to the same folder by other writers would
-    not be visible.
+    not be visible.  A table of batch jobs is refused.
     """
-    create_statistics_table(spark, table)
+    create_statistics_table(spark, table, writer="stream")
     return _start(statistics.writeStream.format("orc").outputMode("append"),
                   trigger, checkpoint).toTable(table)
 
@@ -129,11 +129,17 @@ def publish_watermark(spark: SparkSession, query: StreamingQuery, folders: Strea
 
 def bucket_store_stream(spark: SparkSession, folders: StreamFolders,
                         with_markers: bool = False) -> DataFrame:
-    """The bucket store read as a stream, optionally with watermark markers."""
+    """The bucket store read as a stream, optionally with watermark markers.
+
+    A micro-batch lists its sources in this order.  A marker is written after
+    the buckets it covers, so with the markers listed first, those buckets are
+    there in the same micro-batch at the latest; the other way round, a marker
+    could close windows whose buckets are still unread.
+    """
     buckets = spark.readStream.schema(BUCKETS).parquet(folders.buckets)
     if with_markers:
         markers = spark.readStream.schema(BUCKETS).parquet(folders.watermarks)
-        buckets = buckets.unionByName(markers)
+        return markers.unionByName(buckets)
     return buckets
 
 
@@ -197,7 +203,7 @@ ALERT_ROWS = ("host_ip string, limit_type int, bucket_end_ms bigint, alert_id st
 
 
 def read_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Distinct alerts sent so far (none when no batch has run)."""
+    """Distinct messages sent so far (none when no batch has run)."""
     try:
         sent = spark.read.schema(ALERT_ROWS).parquet(folders.alerts)
         sent.limit(1).collect()

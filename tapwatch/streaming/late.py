@@ -1,86 +1,33 @@
-"""Report the packets a stream drops as too late.
+"""Report what a stream dropped as too late.
 
-A watermarked aggregation silently drops a row whose bucket (or window) has
-already been closed by the watermark.  This report applies the same rule per
-micro-batch: the watermark in force for batch ``n`` is the largest event time
-of usable packets in batches before ``n`` minus the delay, and a packet is
-late for its bucket when the bucket ends at or before that watermark (and
-late for its window when the window does too).
-
-Only one number per batch (its largest event time) is kept, in a small
-progress folder next to the report; each batch writes its own folders with
-overwrite, so a replayed batch replaces its earlier output.
+A watermarked aggregation silently drops a packet whose bucket it has already
+closed.  Which packets these are depends on how they fell into micro-batches,
+so the report compares results: every bucket up to the store's watermark is
+final, and what its packets add up to beyond the stored totals was dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwatch.functions.time import parse_duration_s, window_end_ms
+from tapwatch.operators.traffic import bucket_totals
 from tapwatch.sources.packets import valid_packets
 
-PROGRESS_ROWS = "batch bigint, max_event_ms bigint"
-
-
-def late_packets(packets: DataFrame, watermark_ms: int, bucket_s: int = 1,
-                 window_s: int = 10) -> DataFrame:
-    """Usable packets whose bucket ends at or before ``watermark_ms``."""
-    bucket_end = window_end_ms("ts", bucket_s)
-    window_end = window_end_ms("ts", window_s)
-    return (valid_packets(packets)
-            .where(bucket_end <= F.lit(watermark_ms))
-            .select("ts", "host_ip", "wire_len",
-                    F.lit(watermark_ms).cast("bigint").alias("watermark_ms"),
-                    F.when(window_end <= F.lit(watermark_ms), F.lit("window"))
-                    .otherwise(F.lit("bucket")).alias("too_late_for")))
-
-
-def late_packet_handler(report_folder: str, delay_ms: int, bucket_s: int = 1,
-                        window_s: int = 10) -> Callable[[DataFrame, int], None]:
-    progress_folder = f"{report_folder}/_progress"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            progress = spark.read.schema(PROGRESS_ROWS).parquet(progress_folder)
-            latest = progress.where(F.col("batch") < batch_id).agg(F.max("max_event_ms")).first()[0]
-        except AnalysisException:
-            latest = None
-        batch = batch.persist()
-        try:
-            if latest is not None:
-                (late_packets(batch, latest - delay_ms, bucket_s, window_s)
-                 .write.mode("overwrite").parquet(f"{report_folder}/batch={batch_id}"))
-            newest = valid_packets(batch).agg(F.max(F.unix_millis("ts"))).first()[0]
-            (spark.createDataFrame([(batch_id, newest)], PROGRESS_ROWS)
-             .write.mode("overwrite").parquet(f"{progress_folder}/batch={batch_id}"))
-        finally:
-            batch.unpersist()
-    return handle
-
-
-def start_late_packet_report(packets: DataFrame, report_folder: str, checkpoint: str,
-                             delay: str = "4 hours", trigger: dict | None = None):
-    """Run the late-packet report over a packet stream; returns the streaming query."""
-    handler = late_packet_handler(report_folder, parse_duration_s(delay) * 1000)
-    return (packets.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-LATE_ROWS = ("ts timestamp, host_ip string, wire_len bigint, watermark_ms bigint, "
-             "too_late_for string, batch bigint")
-
 
-def read_late_packets(spark, report_folder: str) -> DataFrame:
-    """Late packets reported so far (none when no batch was late)."""
-    try:
-        found = spark.read.schema(LATE_ROWS).parquet(f"{report_folder}/batch=*")
-        found.limit(1).collect()
-    except AnalysisException:
-        found = spark.createDataFrame([], LATE_ROWS)
-    return found.drop("batch")
+def dropped_totals(packets: DataFrame, stored: DataFrame, watermark_ms: int | None) -> DataFrame:
+    """Bytes and packets of each host and 1-second bucket that arrived but aren't stored.
+
+    ``packets`` are all that the stream has read, ``stored`` is its bucket
+    store and ``watermark_ms`` the watermark it has reached (None: no bucket is
+    closed yet, and nothing was dropped).
+    """
+    kept = stored.select("host_ip", "bucket_end_ms", F.col("bytes").alias("stored_bytes"),
+                         F.col("packets").alias("stored_packets"))
+    closed = F.col("bucket_end_ms") <= F.lit(watermark_ms).cast("bigint")
+    return (bucket_totals(valid_packets(packets)).where(closed)
+            .join(kept.where(closed), ["host_ip", "bucket_end_ms"], "left")
+            .select("host_ip", "bucket_end_ms",
+                    (F.col("bytes") - F.coalesce("stored_bytes", F.lit(0))).alias("dropped_bytes"),
+                    (F.col("packets") - F.coalesce("stored_packets", F.lit(0))).alias("dropped_packets"))
+            .where("dropped_packets > 0"))

@@ -173,3 +173,16 @@ def test_limit_join_without_broadcast_gives_same_rows(spark):
     broadcast = attach_limits(buckets, limits_df)
     shuffled = attach_limits(buckets, limits_df, max_broadcast_rows=0)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_history_reads_any_host_and_sets_other_records_aside(spark):
+    """Made-up records: a host with message text in it, an exponent, a repeat and three unreadable values."""
+    from tapwatch.operators.alerts import alert_history, unreadable_records
+
+    key = "01234567-89ab-cdef-0123-456789abcdef"
+    good = f"{key} LimitNorm for  a for 5 ms FactValue=x 7000 ms FactValue=12, ThresholdValue=1.2E7, Period = -3"
+    bad = [good + " ", good.replace("12,", "99999999999999999999,"), "hello", None]
+    records = spark.createDataFrame([(x,) for x in [good, good, *bad]], "value string")
+    assert [tuple(r) for r in alert_history(records).collect()] == [
+        (key, " a for 5 ms FactValue=x", 2, 7000, False, 12, 1.2e7, -3)]
+    assert {r["value"] for r in unreadable_records(records).collect()} == set(bad)

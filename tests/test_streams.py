@@ -129,6 +129,8 @@ def test_monitor_statistics_table_closes_last_windows(spark, small, watermark):
     (streams.stream_line_statistics, streams.STREAM_LINE_STATISTICS_SQL),
     (streams.stream_line_alerts, streams.STREAM_LINE_ALERTS_SQL),
     (streams.monitor_stream_job, streams.MONITOR_STREAM_JOB_SQL),
+    (streams.daily_statistics_from_buckets, streams.DAILY_STATISTICS_FROM_BUCKETS_SQL),
+    (traffic.hourly_top_hosts_job, traffic.HOURLY_TOP_HOSTS_SQL),
 ])
 def test_streams_match_sql(spark, small, query, sql):
     from tests.oracle import assert_same_rows, duck
@@ -203,3 +205,53 @@ def test_running_monitor_publishes_watermarks_on_a_timer(spark, small):
     markers = spark.read.parquet(folders.watermarks).where(F.col("host_ip").isNull())
     assert markers.count() >= 1
     assert not any(q.isActive for q in monitor.queries)
+
+
+def test_dropped_totals_are_what_the_stream_left_out(spark):
+    """The third file brings a packet of a bucket that the first two have closed."""
+    from tapwatch.streaming.late import dropped_totals
+
+    folders = StreamFolders(new_run_folder(spark, "test-dropped"))
+    source = f"{folders.root}/source"
+    arrivals = [[("a", 0, 100), ("b", 0, 7)], [("a", 100, 50)], [("a", 0, 30), ("a", 99, 20), ("a", 200, 1)], [("a", 300, 1)]]
+    for arrived in arrivals:
+        made = spark.createDataFrame(arrived, "host_ip string, s long, wire_len long").select(
+            F.timestamp_millis(F.lit(BASE_MS) + F.col("s") * 1000).alias("ts"), "host_ip", "wire_len")
+        made.coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("ts timestamp, host_ip string, wire_len long").parquet(source)
+        query = jobs.start_bucket_store(stream, folders, "10 seconds")
+        query.awaitTermination()
+    stored = spark.read.parquet(folders.buckets)
+    got = dropped_totals(spark.read.parquet(source), stored, jobs.watermark_ms(query))
+    assert rows(got) == [("a", BASE_MS + 1000, 30, 1)]
+    assert rows(dropped_totals(spark.read.parquet(source), stored, None)) == []
+
+
+def test_markers_are_listed_before_the_buckets_they_cover(spark):
+    folders = StreamFolders(new_run_folder(spark, "test-order"))
+    row = spark.createDataFrame([("a", BASE_MS, 1, 1)], "host_ip string, bucket_end_ms long, bytes long, packets long")
+    row.write.parquet(folders.buckets)
+    row.write.parquet(folders.watermarks)
+    query = jobs.write_files(jobs.bucket_store_stream(spark, folders, with_markers=True),
+                             f"{folders.root}/out", folders.checkpoint("out"))
+    query.awaitTermination()
+    listed = [source["description"] for source in query.lastProgress["sources"]]
+    assert folders.watermarks in listed[0] and folders.buckets in listed[1]
+
+
+def test_batch_and_stream_statistics_are_kept_apart_and_seen_together(spark, small):
+    from tapwatch.sinks.tables import TableOfOtherWriter, append_statistics, create_statistics_view, run_database
+
+    database = run_database(spark, "test-writers")
+    batch, streamed, both = f"{database}.batch", f"{database}.streamed", f"{database}.both"
+    append_statistics(spark, traffic.host_statistics(spark, small), batch)
+    folder = new_run_folder(spark, "test-writers")
+    stream = streams.packet_stream(spark, small)
+    jobs.start_statistics(spark, stream, streamed, f"{folder}/1").awaitTermination()
+    with pytest.raises(TableOfOtherWriter):
+        append_statistics(spark, traffic.host_statistics(spark, small), streamed)
+    with pytest.raises(TableOfOtherWriter):
+        jobs.start_statistics(spark, stream, batch, f"{folder}/2")
+    create_statistics_view(spark, both, batch, streamed)
+    assert spark.table(streamed).count() > 0
+    assert rows(spark.table(both)) == sorted(rows(spark.table(batch)) + rows(spark.table(streamed)))

@@ -93,3 +93,14 @@ def test_archive_merge_is_idempotent(spark, small):
     once = merge_statistics(store, fresh)
     twice = merge_statistics(once, fresh)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_top_hosts_ranks_ties_and_mends_totals(spark):
+    from tapwatch.operators.traffic import top_hosts
+
+    hour = 3_600_000
+    stored = [(hour, "a", 60, 0.0), (hour, "a", 50, 0.0), (hour, "a", 60, 0.0), (10_000, "b", 60, 0.0),
+              (20_000, "c", 5, 0.0), (hour + 10_000, "c", -(1 << 32) + 9, 0.0)]
+    store = spark.createDataFrame(stored, "window_end_ms long, host_ip string, traffic_consumed long, avg_packet_bytes double")
+    got = sorted(map(tuple, top_hosts(store, top=2).collect()))
+    assert got == [(hour, "a", 1, 60, 60 / 125), (hour, "b", 1, 60, 60 / 125), (2 * hour, "c", 1, 9, 1.0)]
