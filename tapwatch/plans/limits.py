@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapwatch.operators import evaluations as ev
 from tapwatch.operators.alerts import alert_history, unreadable_records
 from tapwatch.operators.alerts import alert_messages as _alert_messages
 from tapwatch.operators.limits import attach_limits
 from tapwatch.operators.traffic import bucket_totals
-from tapwatch.plans.settings import ACTIVE_SETTINGS_FILE, SETTINGS_LOAD_JOB_SQL, load_limits
+from tapwatch.plans.settings import ACTIVE_SETTINGS_FILE, SETTINGS_LOAD_JOB_SQL, load_limits, settings_validation
 from tapwatch.plans.traffic import VALID_PACKETS_SQL, bucket_totals_sql, read_valid_packets
 from tapwatch.session import new_run_folder, table_path
 from tapwatch.sinks.alerts import kafka_records, send_to_kafka, write_alert_log
@@ -316,3 +317,26 @@ def limit_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = new_run_folder(spark, "packet-quarantine")
     return alerts_job(spark, lambda: read_valid_packets(spark, tables_dir, quarantine), lines)
 
+
+BACKTEST_ROWS = "file_name string, host_ip string, limit_type int, alerts bigint, breached_evaluations bigint"
+
+
+def settings_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hosts would alert under each usable settings file, over the recorded traffic.
+
+    The traffic is reduced to buckets once; each file, of which there are few,
+    is then judged on its own.  Files that can't be used are reported with the
+    reason in a quarantine folder.
+    """
+    verdicts = settings_validation(spark, tables_dir)
+    write_quarantine(verdicts.where("not valid"), new_run_folder(spark, "refused-settings"))
+    lines = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
+    buckets = stage(spark, bucket_totals(read_valid_packets(spark, tables_dir)), "backtest-buckets")
+    result = spark.createDataFrame([], BACKTEST_ROWS)
+    for row in verdicts.where("valid").orderBy("file_name").collect():
+        limits = load_limits(spark, lines, row["file_name"])
+        evaluations = ev.evaluate(ev.trailing_totals(attach_limits(buckets, limits)))
+        result = result.union(evaluations.where("breached").groupBy("host_ip", "limit_type").agg(
+            F.count_if("changed").alias("alerts"), F.count(F.lit(1)).alias("breached_evaluations"),
+        ).select(F.lit(row["file_name"]), "host_ip", "limit_type", "alerts", "breached_evaluations"))
+    return result

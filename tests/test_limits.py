@@ -186,3 +186,19 @@ def test_history_reads_any_host_and_sets_other_records_aside(spark):
     assert [tuple(r) for r in alert_history(records).collect()] == [
         (key, " a for 5 ms FactValue=x", 2, 7000, False, 12, 1.2e7, -3)]
     assert {r["value"] for r in unreadable_records(records).collect()} == set(bad)
+
+
+def test_backtest_judges_each_usable_file_on_its_own(spark, small):
+    from tapwatch.plans.settings import settings_validation
+
+    got = plans.settings_backtest_job(spark, small).collect()
+    usable = {r["file_name"] for r in settings_validation(spark, small).where("valid").collect()}
+    assert {r["file_name"] for r in got} <= usable
+    for file_name in ("limits.jsonl", min(usable)):
+        evaluations = plans.evaluations_for(plans.read_valid_packets(spark, small), plans.limits_from_tables(spark, small, file_name))
+        expected = {}
+        for r in evaluations.where("breached").collect():
+            alerts, breached = expected.get((r["host_ip"], r["limit_type"]), (0, 0))
+            expected[r["host_ip"], r["limit_type"]] = alerts + r["changed"], breached + 1
+        assert {(r["host_ip"], r["limit_type"]): (r["alerts"], r["breached_evaluations"])
+                for r in got if r["file_name"] == file_name} == expected
