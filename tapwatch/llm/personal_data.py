@@ -3,9 +3,9 @@
 E-mail addresses, IP addresses, card and phone numbers in their usual forms are
 found by patterns and checks.  A bidirectional LSTM, trained here from labelled
 spans, adds forms that no pattern covers, such as national phone numbers.  It
-reads overlapping windows; each character takes its label from the window in which
-it has most context on both sides, and spans are formed over the whole text.  As
-all four kinds have a digit or an at sign, windows without either are skipped.
+reads every text whole, in overlapping windows; each character takes its label from
+the window in which it has most context on both sides.  Spans are formed over the
+whole text, and one that a window sees further than its neighbour keeps its length.
 
 Spans from patterns always stay; others are added where they overlap none of
 these.  Null and empty texts have no spans.  Places are in code points.
@@ -34,7 +34,6 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-HINT = re.compile("[0-9@]")
 
 Span = tuple[int, int, int]
 
@@ -161,18 +160,52 @@ class Tagger:
                 self.weights[k] = (self.weights[k] - pace * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
         return self
 
+    def _states(self, codes: np.ndarray, way: str) -> np.ndarray:
+        """As ``_read``, but without what learning needs, and with windows last, which is much faster."""
+        scale = np.repeat(np.array([-1, -1, -1, -2], np.float32), HIDDEN)  # tanh(x) is 2 / (1 + exp(-2x)) - 1
+        given, w = (np.ascontiguousarray((self.weights[f"{part} {way}"] * scale).T) for part in ("code", "state"))
+        h = c = np.zeros((HIDDEN, codes.shape[1]), np.float32)
+        states = np.empty((len(codes), *h.shape), np.float32)
+        for t in range(len(codes)):
+            gates = w @ h
+            gates += given.take(codes[t], axis=1, mode="clip")
+            np.exp(gates, out=gates)
+            gates += 1
+            i, f, o, g = np.reciprocal(gates, out=gates).reshape(4, *h.shape)
+            c = f * c + i * (2 * g - 1)
+            states[t] = h = o * (2 / (1 + np.exp(-2 * c)) - 1)
+        return states
+
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The likeliest labels of each window (Viterbi)."""
-        scores, moves = self._scores(codes.T)[0], self.weights["moves"]
+        with np.errstate(over="ignore"):
+            states = np.concatenate([self._states(codes.T, "on"), self._states(codes.T[::-1], "back")[::-1]], axis=1)
+        scores, moves = self.weights["out"].T @ states + self.weights["bias"][:, None], self.weights["moves"]
+        open_windows = np.flatnonzero(_may_hold_labels(scores, moves))
+        found = np.zeros(codes.shape, dtype=np.int64)
+        scores = scores[:, :, open_windows].transpose(0, 2, 1)
         best, back = scores[0], []
         for t in range(1, len(scores)):
             ways = best[:, :, None] + moves
             back.append(ways.argmax(axis=1))
             best = ways.max(axis=1) + scores[t]
-        labels, rows = [best.argmax(axis=1)], np.arange(len(codes))
+        labels, rows = [best.argmax(axis=1)], np.arange(len(open_windows))
         for step in reversed(back):
             labels.append(step[rows, labels[-1]])
-        return np.stack(labels[::-1], axis=1)
+        found[open_windows] = np.stack(labels[::-1], axis=1)
+        return found
+
+
+def _may_hold_labels(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """False for each window where no stretch of labels can outweigh being outside, even by its best scores and moves."""
+    begin, go_on, end = (part.max() - moves[0, 0] for part in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
+    gains = scores[:, 1:].max(axis=1) - scores[:, 0]
+    stretch = gains[0]
+    found = stretch + end >= 0
+    for gain in gains[1:]:
+        stretch = np.maximum(begin, stretch + go_on) + gain
+        found |= stretch + end >= 0
+    return found | (stretch >= 0)
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -239,42 +272,58 @@ def trained_tagger(examples: Iterator[tuple[str, list[Span]]] | None = None) ->
     return Tagger().fit(np.array(codes), np.array(labels))
 
 
-def _windows(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or an at sign."""
-    found, at = [], 0
-    while hint := HINT.search(text, at):
-        last = hint.start() // STEP * STEP
-        found += [x for x in (last - STEP, last) if x >= 0 and (not found or x > found[-1])]
-        at = last + STEP
-    return found
+def _windows(length: int) -> range:
+    """Starts of the windows that cover a text of this length."""
+    return range(0, max(1, length - STEP), STEP) if length else range(0)
 
 
-def learned_spans(texts: list[str], tagger: Tagger, at_once: int = 2048) -> list[list[Span]]:
+def learned_spans(texts: list[str], tagger: Tagger, at_once: int = 512) -> list[list[Span]]:
     """Spans of each text, from the labels of all its windows together."""
-    places = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
-    marks: list[dict[int, int]] = [{} for _ in texts]
+    texts_codes = [encode(text) for text in texts]
+    marks = [np.zeros(len(own), dtype=np.int64) for own in texts_codes]
+    places = [(i, start) for i, own in enumerate(texts_codes) for start in _windows(len(own))]
+    held = []
     for at in range(0, len(places), at_once):
         part = places[at: at + at_once]
         codes = np.full((len(part), WIDTH), N_CODES - 1)
         for row, (i, start) in enumerate(part):
-            own = encode(texts[i][start: start + WIDTH])
+            own = texts_codes[i][start: start + WIDTH]
             codes[row, : len(own)] = own
-        for (i, start), labels in zip(part, tagger.decode(codes), strict=True):
-            low = 0 if start == 0 else STEP // 2  # nearer to the edge, the window before knows more
-            for k in range(low, WIDTH):
-                marks[i][start + k] = int(labels[k])
-    found = []
-    for text, own in zip(texts, marks, strict=True):
-        spans: list[list[int]] = []
-        for at in sorted(own):
-            if label := own[at]:
-                kind = (label - 1) // 2
-                if label % 2 == 0 and spans and spans[-1][1:] == [kind, at]:
-                    spans[-1][2] = at + 1
-                else:
-                    spans.append([at, kind, at + 1])
-        found.append([(a, kind, min(b, len(text))) for a, kind, b in spans if b - a >= 7 and a < len(text)])
-    return found
+        labels = tagger.decode(codes)
+        held += [(marks[part[row][0]], part[row][1], labels[row]) for row in np.flatnonzero(labels.any(axis=1))]
+    inner = []
+    for own, start, labels in held:
+        labels = labels[: len(own) - start]
+        low = STEP // 2 if start else 0  # nearer to an edge, the next window knows more
+        high = STEP + STEP // 2 if start + WIDTH < len(own) else len(labels)
+        own[start + low: start + high] = labels[low:high]
+        inner.append((own, start, labels, low, high))
+    for own, start, labels, low, high in inner:  # but a span that reaches over the middle's edge is seen best from here
+        first, end = low, high
+        while first and _goes_on(labels, first):
+            first -= 1
+        while end < len(labels) and _goes_on(labels, end):
+            end += 1
+        if first < low and not own[start + first]:
+            own[start + first: start + low] = labels[first:low]
+        if end > high and not own[start + end - 1]:
+            own[start + high: start + end] = labels[high:end]
+    return [_spans(own) for own in marks]
+
+
+def _goes_on(labels: np.ndarray, at: int) -> bool:
+    return at < len(labels) and labels[at] > 0 and labels[at] % 2 == 0 and labels[at - 1] > 0
+
+
+def _spans(labels: np.ndarray) -> list[Span]:
+    spans: list[list[int]] = []
+    for at in np.flatnonzero(labels).tolist():
+        kind, later = divmod(int(labels[at]) - 1, 2)
+        if later and spans and spans[-1][1:] == [kind, at]:
+            spans[-1][2] = at + 1
+        else:
+            spans.append([at, kind, at + 1])
+    return [(a, kind, b) for a, kind, b in spans if b - a >= 7]
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
