@@ -59,9 +59,9 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             known = np.zeros(len(new), dtype=bool)
             known[order] = (ids_of[first] != ids_of[order]) | (begin[first] != begin[order])
             sent = np.repeat(~known, counts)
-            ends = np.append(0, np.cumsum(np.where(known, 0, counts))).astype(np.int32) * 4
+            ends = np.append(0, np.cumsum(np.where(known, 0, counts))).astype(np.int32) * 8
             packed = pa.Array.from_buffers(pa.binary(), len(new), [
-                None, pa.py_buffer(ends), pa.py_buffer((windows[starts[sent]] >> np.uint64(32)).astype(np.uint32))])
+                None, pa.py_buffer(ends), pa.py_buffer(windows[starts[sent]])])
             seeds = np.where(known, mix(ids_of.astype(np.uint64)), least[new])  # what is known may go anywhere
             yield pa.RecordBatch.from_arrays([
                 pa.array(seeds.view(np.int64)), pa.array(ids_of), pa.array(begin.astype(np.int32)), packed,
@@ -87,9 +87,9 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         rows = np.flatnonzero(often)
         part = batch.take(pa.array(rows))
         _, offsets, data = part.column(3).buffers()
-        offsets = np.frombuffer(offsets, np.int32)[part.column(3).offset:][: len(rows) + 1] // 4
+        offsets = np.frombuffer(offsets, np.int32)[part.column(3).offset:][: len(rows) + 1] // 8
         counts = np.diff(offsets)
-        prints = np.frombuffer(data, np.uint32)[offsets[0]: offsets[-1]].astype(np.uint64)
+        prints = np.frombuffer(data, np.uint64)[offsets[0]: offsets[-1]]
         row = np.repeat(np.arange(len(rows)), counts)
         start = np.repeat(part.column(2).to_numpy() - (offsets[:-1] - offsets[0]), counts) + np.arange(len(prints))
         ids, own = part.column(1).to_numpy()[row], seeds[rows][row]
