@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept, and its result is
 written to the session's shared folder, so a lost executor or a failed stage
 costs that stage only.  All stages but the last return the columns of their
-documents.
+documents.  Each row is judged by itself: ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -17,30 +17,32 @@ from tapwatch.llm.byte_pairs import BytePairs, default_vocabulary, encode_texts
 from tapwatch.llm.decontamination import benchmark_matches
 from tapwatch.llm.near_duplicates import near_duplicate_groups
 from tapwatch.llm.secrets import redact_secrets
-from tapwatch.llm.toxicity import learn, toxicity_scores
+from tapwatch.llm.toxicity import THRESHOLD, learn, toxicity_of
 from tapwatch.session import new_run_folder, table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the labelled ones doesn't find toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return _without(docs, toxicity_scores(docs, learn(docs, labels)).where("predicted = 1"))
+    return docs.where(toxicity_of(F.col("text"), learn(docs, labels)) < THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """Of each group of near duplicates, the document with the smallest id; one without an id only if none has one."""
+    folder = new_run_folder(spark, "row-keys")  # written, so that each row keeps its key
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _without(docs, benchmark_matches(docs, benchmark).where("n_hit > 0"))
+    return benchmark_matches(docs, benchmark, key=F.struct(*docs.columns)).where("n_hit = 0").select("doc_id.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

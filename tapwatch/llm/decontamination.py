@@ -25,8 +25,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapwatch.llm.words import ALPHANUMERIC, runs, words_of
 
@@ -158,10 +159,11 @@ def _search(batches: Iterator[pa.RecordBatch], blocks: list, window: int) -> Ite
         ], names=["doc_id", "n_words", "n_hit", "longest_match", "items"])
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, key: Column | None = None) -> DataFrame:
     """One row for each of ``docs(doc_id, text)``: words, words hit, longest match and items.
 
-    ``benchmark`` has item_id and text.
+    ``benchmark`` has item_id and text.  ``key`` is returned as doc_id in its
+    place, and may be a struct of the whole row.
     """
     spark = docs.sparkSession
     benchmark = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
@@ -171,6 +173,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     for k in range(n_blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == k).collect()
         blocks.append(spark.sparkContext.broadcast(benchmark_block([r[0] for r in rows], [r[1] for r in rows])))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _search(batches, blocks, window),
-        "doc_id long, n_words long, n_hit long, longest_match long, items array<string>")
+    docs = docs.select((F.col("doc_id").cast("long") if key is None else key).alias("doc_id"), F.col("text").cast("string"))
+    found = StructType.fromDDL("n_words long, n_hit long, longest_match long, items array<string>")
+    return docs.mapInArrow(lambda batches: _search(batches, blocks, window), StructType([docs.schema["doc_id"], *found]))

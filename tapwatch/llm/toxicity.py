@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapwatch.llm.words import runs, words_of
@@ -192,6 +192,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     return lexicon
 
 
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """The score of each text, beside it in its own row."""
+    def scored(texts: pd.Series) -> pd.Series:
+        found = next(_weights(iter([pd.DataFrame({"text": texts})]), lexicon))
+        return pd.Series(lexicon.score(found["weight"].to_numpy(), found["length"].to_numpy()))
+
+    return F.pandas_udf(scored, "double")(text)
+
+
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with score (0 to 1) and predicted (1 from the threshold on)."""
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
