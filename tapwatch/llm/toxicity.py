@@ -18,6 +18,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import ahocorasick
 import numpy as np
@@ -122,13 +123,17 @@ def _phrases(batches: Iterator[pd.DataFrame], lexicon: Lexicon) -> Iterator[pd.D
 
 
 def _copy_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A key that near copies of a text mostly share: its smallest run of five words."""
+    """A key that near copies of a text mostly share: its smallest run of five words, or all of a shorter text."""
     for batch in batches:
-        keys = np.arange(len(batch), dtype=np.int64)  # a text without such a run stands for itself
+        keys, short = np.zeros(len(batch), dtype=np.int64), np.ones(len(batch), dtype=bool)
         for words in words_of(pa.array(batch["text"], pa.string())):
             hashes, whole = runs(words, 5)
             least = pd.Series(hashes.view(np.int64)[whole]).groupby(words.text_of_word()[whole]).min()
             keys[words.rows.start + least.index] = least
+            short[words.rows.start + least.index] = False
+        for i in np.flatnonzero(short):
+            folded = " ".join(fold(batch["text"].iat[i]).split())
+            keys[i] = int.from_bytes(blake2b(folded.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
         yield batch.assign(copy_key=keys)
 
 

@@ -158,7 +158,7 @@ def runs(words: Words, n: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
     """
     total = len(words.hashes)
     out = np.zeros(total, dtype=np.uint64)
-    for k, c in enumerate(constants(n, seed)):
+    for k, c in enumerate(constants(n, seed)[:total]):
         out[: total - k] += words.hashes[k:] * c
     left = np.repeat(words.first[1:], words.counts) - np.arange(total)
     return mix(out), left >= n
