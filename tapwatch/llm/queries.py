@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tapwatch.llm.archives import archive_pages, page_of, read_archives
 from tapwatch.llm.byte_pairs import BytePairs, decode_tokens, default_vocabulary, encode_texts
 from tapwatch.llm.decontamination import benchmark_matches
+from tapwatch.llm.divergence import source_divergence
 from tapwatch.llm.near_duplicates import near_duplicate_groups
+from tapwatch.llm.packing import default_tokenizer, pack, token_pieces
 from tapwatch.llm.page_text import extract_text, trained_chain
 from tapwatch.llm.personal_data import KINDS, find_personal_data, trained_tagger
 from tapwatch.llm.quality import quality_verdicts
+from tapwatch.llm.ranked_search import ranked_documents
 from tapwatch.llm.repeats import remove_repeats
 from tapwatch.llm.secrets import BASE_RULES, find_secrets
 from tapwatch.llm.toxicity import learn, toxicity_scores
@@ -105,3 +108,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(base, lambda x: x["kind"])
     counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms that set each source off."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of each piece of a document, with a checksum of its token ids."""
+    pieces = token_pieces(_table(spark, tables_dir, "documents"), default_tokenizer())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that are closest to each benchmark item in their words."""
+    return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
