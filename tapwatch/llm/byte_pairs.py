@@ -23,7 +23,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +36,13 @@ _LETTER, _NUMBER, _SIGN, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """Letter, number, sign or white space, for each code point."""
+    """Letter, number, sign or white space, for each code point, as the tokenizer library's regular expressions see it."""
     table = np.full(0x110000, _SIGN, dtype=np.uint8)
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        table[[ord(c) for c in regex.findall(pattern, every)]] = kind
+        matches = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(matches.encode_ordinary(every)).decode()  # what doesn't match the pattern is left out
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
