@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,25 +33,26 @@ UNREAD = set("script style template noscript svg iframe object".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}} | {f"h{n}": {"p"} for n in range(1, 7)}
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>|<[!?][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]{2,}")
 
 
 def blocks(html: str) -> Iterator[tuple[str, list[str], bool]]:
     """Text, features and label of each leaf block."""
-    stack: list[tuple[str, frozenset[str], bool]] = []
+    stack: list[tuple[str, frozenset[str], bool]] = []  # names, with words and label of all elements down to each
+    depth: Counter[str] = Counter()
     parts, linked, in_link, at, number = [], 0, False, 0, 0
 
     def block() -> tuple[str, list[str], bool] | None:
         text = " ".join(unescape("".join(parts)).split())
         if not text:
             return None
-        above = set().union(*(words for _, words, _ in stack)) if stack else set()
+        above = stack[-1][1] if stack else ()
         found = [f"in {word}" for word in sorted(above)] + [f"size {len(text).bit_length()}", f"links {min(4, 4 * linked // len(text))}"]
         found += [f"at {stack[-1][0]}" if stack else "at top", "stops" if text[-1] in ".!?:;\"”»…" else "runs on"]
         found += ["notice"] * ("©" in text or "cookie" in text.lower()) + ["first"] * (number == 0)
-        return text, found, any(main for *_, main in stack)
+        return text, found, bool(stack) and stack[-1][2]
 
     while at < len(html):
         tag = TAG.search(html, at)
@@ -73,14 +75,19 @@ def blocks(html: str) -> Iterator[tuple[str, list[str], bool]]:
                 yield found
             parts, linked = [], 0
             if tag[1]:
-                if any(name == x for x, *_ in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                while depth[name]:
+                    closed = stack.pop()[0]
+                    depth[closed] -= 1
+                    if closed == name:
+                        break
             elif name not in VOID:
                 while stack and stack[-1][0] in CLOSES.get(name, ()):
-                    stack.pop()
+                    depth[stack.pop()[0]] -= 1
                 named = " ".join("".join(x) for x in NAMED.findall(tag[3])) if tag[3] else ""
-                stack.append((name, frozenset([name, *(f".{x}" for x in WORD.findall(named.lower()))]), "data-main" in tag[3]))
+                above, main = stack[-1][1:] if stack else (frozenset(), False)
+                words = {name, *(f".{x}" for x in WORD.findall(named.lower()))}
+                stack.append((name, above if words <= above else above | words, main or "data-main" in tag[3]))
+                depth[name] += 1
     if found := block():
         yield found
 
