@@ -139,14 +139,14 @@ def load_limits(spark: SparkSession, lines: DataFrame,
                 file_name: str = ACTIVE_SETTINGS_FILE) -> DataFrame:
     """Validate and resolve one settings file; raise before anything else runs.
 
-    The file is read once and the resolved limits are written to a snapshot
-    folder, so every later use (size check, joins, a running stream) sees
-    the same limits without re-reading the settings.
+    The file is read once: its typed rows are staged for the verdict and the
+    limits.  The resolved limits are written to a snapshot folder, so every later
+    use (size check, joins, a running stream) sees the same limits.
 
     Raises :class:`~tapwatch.operators.settings.InvalidSettings` with the
     reason when the file's defaults are not usable.
     """
-    settings = scan_settings(lines.where(lines.file_name == file_name))
+    settings = stage(spark, scan_settings(lines.where(lines.file_name == file_name)), "settings")
     reason = default_verdict(settings)
     if reason is not None:
         raise InvalidSettings(file_name, reason)

@@ -18,8 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # In a settings line that repeats a key, the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark delete the checkpoint files it wrote once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -1,10 +1,9 @@
 """Limit settings files of JSON lines, read into typed rows.
 
-Each line is parsed once into Spark's VARIANT type, which keeps the JSON type
-of every value.  That lets the reader reject ``"hostIp": 172`` or
-``"value": "25"`` instead of silently converting them, which a struct schema
-given to ``from_json`` would do.  Keys are matched with exact case; other keys
-are ignored.
+The four keys are read as Spark's VARIANT type, which keeps the JSON type of
+every value.  That lets the reader reject ``"hostIp": 172`` or ``"value": "25"``
+instead of silently converting them.  Keys are matched with exact case; other
+keys are ignored, and of a repeated key the last one counts.
 """
 
 from __future__ import annotations
@@ -58,31 +57,22 @@ def _integral(value: Column, target: str) -> Column:
     return F.when(exact == F.floor(exact), exact.try_cast(target))
 
 
-def _is_one_value(line: Column) -> Column:
-    """Whether the line is one JSON value and nothing else.
-
-    The parser stops after the first value; inside a list and inside an object,
-    anything after it is an error in at least one of the two.
-    """
-    in_list = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"l":'), line, F.lit("}")))
-    return in_list.isNotNull() & in_object.isNotNull()
-
-
 def _typed(lines: DataFrame) -> DataFrame:
     """Every line with its verdict and typed fields.
 
-    The JSON is parsed once per line into a VARIANT column; the four keys are
-    then taken from it as VARIANT values, so their JSON types can be checked
-    before any conversion.
+    The parser stops after the first value of a text.  So each line is read
+    inside a list and inside an object: anything after its object is an error in
+    at least one of the two.
     """
+    keys = ", ".join(f"{key} variant" for key in KEYS.values())
+    line = F.col("line")
     parsed = lines.select(
-        "file_name", "line_no", "line",
-        F.col("line").rlike(r"(?U)^[\s\p{Z}]*$").alias("blank"),
-        F.when(_is_one_value(F.col("line")), F.try_parse_json(F.col("line"))).alias("v"))
+        "file_name", "line_no", "line", line.rlike(r"(?U)^[\s\p{Z}]*$").alias("blank"),
+        F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{keys}>>").alias("in_list"),
+        F.from_json(F.concat(F.lit('{"l":'), line, F.lit("}")), f"struct<l: struct<{keys}>>")["l"].alias("v"))
     fields = parsed.select(
-        "*", *[F.variant_get(F.col("v"), f"$.{key}", "variant").alias(name)
-               for name, key in KEYS.items()])
+        "file_name", "line_no", "line", "blank", ((F.size("in_list") == 1) & F.col("in_list")[0].isNotNull() & F.col("v").isNotNull()).alias("is_object"),
+        *[F.col("v")[key].alias(name) for name, key in KEYS.items()])
     host, kind, value, period = (F.col(name) for name in KEYS)
     limit_type = _integral(kind, "int")
     period_s = _integral(period, "bigint")
@@ -90,7 +80,7 @@ def _typed(lines: DataFrame) -> DataFrame:
     kind_ok = _absent(kind) | (_is_number(kind) & limit_type.isNotNull())
     value_ok = _absent(value) | _is_number(value)
     period_ok = _absent(period) | (_is_number(period) & period_s.isNotNull())
-    readable = (F.coalesce(_kind(F.col("v")).startswith("OBJECT"), F.lit(False))
+    readable = (F.coalesce(F.col("is_object"), F.lit(False))
                 & host_ok & kind_ok & value_ok & period_ok)
     return fields.select(
         "file_name", "line_no", "line", "blank",

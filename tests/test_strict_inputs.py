@@ -19,6 +19,19 @@ def test_a_settings_line_is_one_object_and_nothing_else(spark):
     assert {r["line"] for r in settings_rejects(lines).collect()} == set(bad)
 
 
+def test_repeated_keys_do_not_depend_on_the_session(spark):
+    text = '{"limitType": 1, "x": 1, "x": 2, "value": 3, "value": 4}'
+    lines = spark.createDataFrame([("f", 1, text)], SETTINGS)
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    try:
+        for setting in ("false", "true"):
+            spark.conf.set(key, setting)
+            assert [(r["limit_type"], r["limit_value"]) for r in scan_settings(lines).collect()] == [(1, 4.0)]
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_a_line_time_beyond_timestamps_keeps_the_line(spark):
     now = datetime(2026, 5, 4)
     values = ["h,10", "h,11,1000", f"h,12,{2**63 - 1}", f"h,13,{2**63}", "h,14,"]
