@@ -9,12 +9,15 @@ continuous operation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapwatch.plans import limits, raw, traffic
 from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
+from tapwatch.plans.settings import ACTIVE_SETTINGS_FILE
+from tapwatch.operators.settings import LIMIT_TYPES
 from tapwatch.operators.traffic import checked_statistics
 from tapwatch.plans.raw import capture_packet_records
-from tapwatch.schemas import CAPTURE_FILES, CAPTURE_RECORDS, PACKET_LINES, PACKET_RECORDS, PACKETS
+from tapwatch.schemas import BUCKETS, CAPTURE_FILES, CAPTURE_RECORDS, PACKET_LINES, PACKET_RECORDS, PACKETS
 from tapwatch.session import new_run_folder, table_path
 from tapwatch.sinks.tables import run_database
 from tapwatch.sources import captures, lines
@@ -22,6 +25,7 @@ from tapwatch.sources.packets import packet_rejects, valid_packets
 from tapwatch.sources.settings import read_settings_lines
 from tapwatch.streaming import jobs
 from tapwatch.streaming.jobs import StreamFolders
+from tapwatch.streaming.state import kept_series
 
 WATERMARK_DELAY = "4 hours"
 WATERMARK_DELAY_MS = 4 * 3600 * 1000
@@ -52,6 +56,20 @@ STREAM_LINE_STATISTICS_SQL = closed_up_to_watermark_sql(
 STREAM_LINE_ALERTS_SQL = closed_up_to_watermark_sql(raw.LINE_ALERTS_JOB_SQL, _LINES, "bucket_end_ms")
 
 
+# Series by their last evaluation: idle ones, whose period has passed since, keep at most a set flag.
+MONITOR_IDLE_STATE_SQL = f"""
+WITH newest AS (SELECT max(epoch_ms(ts)) - {WATERMARK_DELAY_MS} AS w FROM ({traffic.VALID_PACKETS_SQL})),
+series AS (
+  SELECT host_ip, limit_type, arg_max(breached, bucket_end_ms) AS breached,
+         max(bucket_end_ms) + 1000 * greatest(arg_max(period_s, bucket_end_ms), 0) < any_value(w) AS idle
+  FROM ({STREAM_LIMIT_EVALUATIONS_SQL}), newest GROUP BY ALL
+)
+SELECT limit_type, count(*) AS series_seen, count(*) FILTER (breached OR NOT idle) AS series_kept,
+       count(*) FILTER (breached AND idle) AS flag_only
+FROM series GROUP BY ALL
+"""
+
+
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A glob that matches exactly one table file, usable as a stream source path."""
     return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
@@ -215,16 +233,20 @@ def stream_capture_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, folders: StreamFolders,
                 table: str, kafka_servers: str | None = None,
-                include_recoveries: bool = False) -> DataFrame:
+                include_recoveries: bool = False, file_name: str = ACTIVE_SETTINGS_FILE) -> DataFrame:
     """One start of the monitor until the available input is processed.
 
     Settings are read and validated first, at every start; an invalid file
-    stops the job before any packet is read.  Then the bucket store is
-    brought up to date, its watermark is published, and the statistics and
+    stops the job (``InvalidSettings``, with the reason) before any packet is read
+    and leaves everything as it was.  At a later start, the new periods may reach
+    further back than what the state has kept; those buckets are replayed from the
+    store.  Then the bucket store is brought up to date, its watermark is published, and the statistics and
     alert queries catch up from the store.  Starting again on the same
     folders resumes every query from its checkpoint.
     """
-    limits = load_limits(spark, settings)
+    limits = load_limits(spark, settings, file_name)
+    if jobs.has_started(spark, folders):
+        jobs.replay_buckets(spark, folders, limits)
     bucket_query = jobs.start_bucket_store(packets, folders, WATERMARK_DELAY)
     bucket_query.awaitTermination()
     jobs.publish_watermark(spark, bucket_query, folders)
@@ -242,3 +264,20 @@ def monitor_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
     return run_monitor(spark, packet_stream(spark, tables_dir), settings, folders, table,
                        spark.conf.get(KAFKA_SERVERS_CONF, None))
+
+
+def monitor_idle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many series (host and rule) the monitor has seen, and of how many its state still holds anything.
+
+    Idle series are compacted, so the state doesn't grow with every host that ever
+    received traffic.  The counts are read from the checkpointed state itself.
+    """
+    folders = StreamFolders(new_run_folder(spark, "monitor-state"))
+    table = f"{run_database(spark, 'monitor-state')}.host_statistics"
+    settings = read_settings_lines(spark, table_path(tables_dir, "limit_rules"))
+    run_monitor(spark, packet_stream(spark, tables_dir), settings, folders, table)
+    hosts = spark.read.schema(BUCKETS).parquet(folders.buckets).agg(F.count_distinct("host_ip").alias("series_seen"))
+    kept = kept_series(spark, folders.checkpoint("alerts")).groupBy("limit_type").agg(
+        F.count("*").alias("series_kept"), F.count_if("compacted").alias("flag_only"))
+    types = hosts.select(F.explode(F.array(*map(F.lit, LIMIT_TYPES))).alias("limit_type"), "series_seen")
+    return types.join(kept, "limit_type", "left").na.fill(0)

@@ -25,13 +25,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.operators.alerts import alert_messages
 from tapwatch.operators.limits import attach_limits
-from tapwatch.schemas import BUCKETS, EVALUATIONS
+from tapwatch.schemas import BUCKETS, EVALUATIONS, LONGEST_PERIOD_S
 from tapwatch.sinks.alerts import kafka_records, send_to_kafka
 from tapwatch.sinks.tables import create_statistics_table
 from tapwatch.streaming.aggregations import bucket_stream, statistics_from_bucket_stream, statistics_stream
 from tapwatch.streaming.state import evaluation_stream
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Buckets that are handed in again; ``seen_ms`` is when, in event time.
+REPLAYS = "host_ip string, bucket_end_ms long, bytes long, packets long, seen_ms long"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -52,6 +54,10 @@ class StreamFolders:
     def watermarks(self) -> str:
         return f"{self.root}/bucket-watermarks"
 
+    @property
+    def replays(self) -> str:
+        return f"{self.root}/replayed-buckets"
+
     @property
     def evaluations(self) -> str:
         return f"{self.root}/evaluations"
@@ -157,9 +163,45 @@ def start_statistics(spark: SparkSession, packets: DataFrame, table: str, checkp
 
 
 def evaluations_from_store(spark: SparkSession, folders: StreamFolders, limits: DataFrame) -> DataFrame:
-    """Stateful evaluations of the stored buckets (a stream-static join with the limits)."""
-    limited = attach_limits(bucket_store_stream(spark, folders), limits)
-    return evaluation_stream(limited)
+    """Stateful evaluations of the stored buckets (a stream-static join with the limits).
+
+    Watermark markers tell it how far the store is complete, so idle hosts are
+    compacted even when traffic stops.  Markers and replayed buckets are read first,
+    as in :func:`bucket_store_stream`.
+    """
+    for folder in (folders.watermarks, folders.replays):
+        spark.createDataFrame([], REPLAYS).write.mode("append").parquet(folder)  # so that it exists
+    replayed = spark.readStream.schema(REPLAYS).parquet(folders.replays).withColumn("replayed", F.lit(True))
+    stored = bucket_store_stream(spark, folders, with_markers=True).select(
+        "*", F.col("bucket_end_ms").alias("seen_ms"), F.lit(False).alias("replayed"))
+    return evaluation_stream(attach_limits(replayed.unionByName(stored), limits))
+
+
+def has_started(spark: SparkSession, folders: StreamFolders) -> bool:
+    """Whether an earlier start has written to the bucket store."""
+    try:
+        spark.read.schema(BUCKETS).parquet(folders.buckets)
+    except AnalysisException:
+        return False
+    return True
+
+
+def replay_buckets(spark: SparkSession, folders: StreamFolders, limits: DataFrame) -> None:
+    """Hand the alert query all stored buckets that the trailing periods of ``limits`` can still reach.
+
+    To be called at every start after the first, before the bucket query runs:
+    the periods may be longer than those for which the state was kept.
+    """
+    stored, markers = (spark.read.schema(BUCKETS).parquet(path) for path in (folders.buckets, folders.watermarks))
+    closed = stored.union(markers).agg(F.max("bucket_end_ms")).first()[0]  # new buckets end later
+    if closed is None:
+        return
+    reach = F.greatest(F.least("period_s", F.lit(LONGEST_PERIOD_S)), F.lit(0)) * 1000
+    longest = limits.agg(F.max(reach)).first()[0]
+    near = attach_limits(stored.where(F.col("bucket_end_ms") > closed - longest), limits)
+    (near.where(F.col("bucket_end_ms") + reach > closed)
+     .select("host_ip", "bucket_end_ms", "bytes", "packets", F.lit(closed + 1).alias("seen_ms")).distinct()
+     .write.mode("append").parquet(folders.replays))
 
 
 def start_evaluations(spark: SparkSession, folders: StreamFolders, limits: DataFrame,

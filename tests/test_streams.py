@@ -125,6 +125,7 @@ def test_monitor_statistics_table_closes_last_windows(spark, small, watermark):
     (streams.stream_bucket_totals, streams.STREAM_BUCKET_TOTALS_SQL),
     (streams.stream_host_statistics, streams.STREAM_HOST_STATISTICS_SQL),
     (streams.stream_limit_evaluations, streams.STREAM_LIMIT_EVALUATIONS_SQL),
+    (streams.monitor_idle_state, streams.MONITOR_IDLE_STATE_SQL),
     (streams.stream_line_source, streams.STREAM_LINE_SOURCE_SQL),
     (streams.stream_line_statistics, streams.STREAM_LINE_STATISTICS_SQL),
     (streams.stream_line_alerts, streams.STREAM_LINE_ALERTS_SQL),
