@@ -144,21 +144,23 @@ def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _linked(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between unconnected classes in two blocks of a bucket (or one)."""
+    """Links that connect all linked classes in two blocks of a bucket (or one), at most one for each class."""
     found = [(text + rows.start, hashes) for rows, text, hashes in shingle_sets(pa.array(block["text"], pa.string()))]
     text = np.concatenate([x[0] for x in found])
     codes = np.unique(np.concatenate([x[1] for x in found]), return_inverse=True)[1]
     first = np.searchsorted(text, np.arange(len(block) + 1))
     sizes, own, held = np.diff(first), np.zeros(codes.max() + 1, dtype=bool), []
     ids, component, side = (block[c].to_numpy() for c in ("id", "component", "own"))
-    between = block["one"].iat[0] != block["two"].iat[0]
+    between, group = block["one"].iat[0] != block["two"].iat[0], np.unique(component, return_inverse=True)[1]
     for i in range(len(ids)):
         own[codes[first[i]: first[i + 1]]] = True
         shared = np.add.reduceat(own[codes], first[:-1], dtype=np.int64)
         own[codes[first[i]: first[i + 1]]] = False
-        linked = (100 * shared >= percent * (sizes[i] + sizes - shared)) & (component[i] < component)
-        held.append([(ids[i], j) for j in ids[linked & (side != side[i]) if between else linked]])
-    return pd.DataFrame([pair for pairs in held for pair in pairs], columns=["a", "b"], dtype="int64")
+        linked = (100 * shared >= percent * (sizes[i] + sizes - shared)) & (group != group[i])
+        joined, at = np.unique(np.where(linked & (side != side[i]) if between else linked, group, -1), return_index=True)
+        held += [(ids[i], ids[j]) for j in at[joined >= 0]]
+        group[np.isin(group, joined[joined >= 0])] = group[i]
+    return pd.DataFrame(held, columns=["a", "b"], dtype="int64")
 
 
 def _agreeing(pairs: DataFrame, signatures: DataFrame, least: int) -> DataFrame:
