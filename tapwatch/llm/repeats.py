@@ -23,6 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,11 +110,20 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         yield _ranges(pa.array(ids[hit[at]]), start[hit[at]], start[hit[stops[: len(at)]]] + window)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in fewer bytes, as all of them are shuffled."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = [pack(text.as_buffer()) if text.is_valid else None for text in batch.column(1).cast(pa.large_binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         texts, counts, removed = [], [], []
         for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
-            words = (text.as_py() or "").encode().split()
+            words = unpack(text.as_py()).split() if text.is_valid else []
             keep = bytearray(b"\1") * len(words)
             for found in ranges.as_py() or ():
                 keep[found["start"]: found["end"]] = bytes(found["end"] - found["start"])
@@ -133,5 +143,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "start").mapInArrow(
         lambda batches: _repeated(batches, window), "doc_id long, start int, end int")
     ranges = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    texts = docs.mapInArrow(_compressed, "doc_id long, text binary")
+    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, kept string")
