@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,9 +39,11 @@ TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 MIN_DOCS = 30
 SMOOTHING = 5
 #: Counts that a task gathers before it hands them on.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 1_000_000
+#: One document, in a number that also holds occurrences.
+DOC = 1 << 40
 #: Shares (terms times sources) that are compared together.
-BLOCK_SHARES = 2_000_000
+BLOCK_SHARES = 200_000
 #: Rows that are compared together with all that is left of a skyband.
 STRIP = 256
 #: Parts into which the terms of one source are dealt when skybands are merged.
@@ -49,36 +52,32 @@ MERGES = 16
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term in each source; an empty term stands for the source itself."""
-    found: dict[tuple, Counter] = defaultdict(Counter)
-    docs: dict[tuple, Counter] = defaultdict(Counter)
-
-    def rows() -> pa.RecordBatch:
-        flat = [(*key, term, n, docs[key][term]) for key, terms in found.items() for term, n in terms.items()]
-        found.clear()
-        docs.clear()
-        lang, source, term, n, n_docs = zip(*flat, strict=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()), pa.array(n, pa.int64()), pa.array(n_docs, pa.int64())],
-            names=["lang", "source", "term", "n", "docs"])
-
+    found: dict[tuple, dict[bytes, int]] = defaultdict(dict)  # documents times DOC, plus occurrences
     held = 0
     for batch in batches:
         texts = batch.column(2).cast(pa.large_binary())
         for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
-            key = lang, source
-            own = Counter(map(re.Match.group, TERM.finditer(text.as_py().lower())))
-            own[b""] = 0
-            total = found[key]
+            total = found[lang, source]
             held -= len(total)
-            for term, n in own.items():
-                total[term] += n
-            docs[key].update(own.keys())
+            total.setdefault(b"", 0)
+            for term, n in Counter(map(re.Match.group, TERM.finditer(text.as_py().lower()))).items():
+                total[term] = total.get(term, 0) + n + DOC
             held += len(total)
             if held > HELD_COUNTS:
-                yield rows()
+                yield _rows(found)
+                found.clear()
                 held = 0
     if found:
-        yield rows()
+        yield _rows(found)
+
+
+def _rows(found: dict[tuple, dict[bytes, int]]) -> pa.RecordBatch:
+    source = pa.array(np.repeat(np.arange(len(found)), [len(terms) for terms in found.values()]))
+    counts = np.fromiter(chain.from_iterable(terms.values() for terms in found.values()), np.int64, len(source))
+    return pa.RecordBatch.from_arrays([
+        *(pa.array(names, pa.string()).take(source) for names in zip(*found, strict=True)),
+        pa.array(list(chain.from_iterable(found.values())), pa.binary()), pa.array(counts % DOC), pa.array(counts // DOC),
+    ], names=["lang", "source", "term", "n", "docs"])
 
 
 def shares(count: np.ndarray, total: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
@@ -138,8 +137,8 @@ def source_divergence(docs: DataFrame, top: int = 50, min_docs: int = MIN_DOCS)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     given = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = given.mapInArrow(_counted, "lang string, source string, term binary, n long, docs long").groupBy(
-        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counted = given.mapInArrow(_counted, "lang string, source string, term binary, n long, docs long").repartition(
+        "lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     everywhere = Window.partitionBy("lang", "term")
     counted = counted.select(
         "lang", "source", "term", "n", F.sum("n").over(everywhere).alias("lang_n"), F.sum("docs").over(everywhere).alias("docs"),
