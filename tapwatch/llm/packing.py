@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,14 @@ END_OF_DOCUMENT = 1
 NEARLY_FULL = 4
 #: Items that are packed together.
 AT_ONCE = 100_000
-#: Words whose ids a task remembers.
+#: Words whose ids a task remembers, and as many older ones.
 KNOWN_WORDS = 200_000
+#: Longer texts are taken apart bit by bit.
+AT_A_TIME = 1 << 20
 
-#: The vocabulary drops white space, so no token crosses it and words can be encoded one by one.
-WORD = re.compile(r"[^ \n]+")
+#: The vocabulary folds case and drops white space.  No token crosses that, nor the end of a run
+#: of letters, unless an apostrophe or a letter or mark beyond ASCII follows.
+PART = re.compile(rb"[a-z]++(?![\x80-\xff'])|.+", re.S)
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -48,40 +52,67 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordIds(dict):
-    """The token ids of words, as little-endian unsigned 32-bit integers."""
+class Remembered(dict):
+    """Results of a function of short byte strings, for the keys in recent use."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, function: Callable[[bytes], bytes]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.function, self.older = function, {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def __missing__(self, key: bytes) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
         if len(self) >= KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+        if len(key) < 100:
+            self[key] = found
+        return found
+
+
+class WordIds:
+    """Token ids of texts, as little-endian unsigned 32-bit integers, found word by word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.parts = Remembered(self._of_part)
+        self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, PART.findall(word))))
+
+    def _of_part(self, part: bytes) -> bytes:
+        if part.isalpha():  # lower-case ASCII letters are one word as they are
+            return pack_ids([token.id for token in self.model.tokenize(part.decode())])
+        return pack_ids(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids)
+
+    def of_text(self, text: bytes) -> bytes:
+        found, at = [], 0
+        while at < len(text):
+            end = text.find(b" ", at + AT_A_TIME)
+            end = end if end >= 0 else len(text)
+            found.append(b"".join(map(self.words.__getitem__, text[at:end].lower().split())))
+            at = end
+        return b"".join(found)
+
 
-    def of_text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, map(re.Match.group, WORD.finditer(text))))
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: the token ids of ``docs(doc_id, text)`` with the end mark, cut at ``capacity``.
 
-    ``tokenizer_file`` belongs to a vocabulary that drops white space.  Names of
+    ``tokenizer_file`` belongs to a vocabulary that folds case and drops white space.  Names of
     special tokens in a text are ordinary text.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer.encode_special_tokens = True
-        words, end = WordIds(tokenizer), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        words, end = WordIds(tokenizer), pack_ids([END_OF_DOCUMENT])
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = words.of_text(text.as_py() or "") + end
+            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary()), strict=True):
+                ids = words.of_text(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at: at + 4 * capacity]
                     rows.append((doc_id.as_py(), piece, at // 4, len(own) // 4, own))

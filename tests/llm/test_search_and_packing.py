@@ -122,7 +122,8 @@ def test_pieces_fill_sequences(docs, no_docs, rows, monkeypatch):
 
 def test_words_are_encoded_as_whole_texts(spark):
     # Texts made up for the test: odd spaces, marks after a space, names of special tokens.
-    texts = ["It's  we'll\t\nDON'T\r\n42nd x y", "é ́a  z\x1cq", "a<|endoftext|>b", "İSTANBUL ΣΑΣ", "w" * 5000, "　日本語。 ok"]
+    texts = ["It's  we'll\t\nDON'T\r\n42nd x y", "é ́a  z\x1cq", "a<|endoftext|>b", "İSTANBUL ΣΑΣ", "w" * 5000, "　日本語。 ok",
+             "don't,we'll'' abc,def;é1a2 a\u0301b ab'\u0301 'Tis x'd"]
     tokenizer = Tokenizer.from_file(default_tokenizer())
     tokenizer.encode_special_tokens = True
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
