@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card and phone numbers in their usual forms are
 found by patterns and checks.  A bidirectional LSTM, trained here from labelled
 spans, adds forms that no pattern covers, such as national phone numbers.  It
-reads every text whole, in overlapping windows; each character takes its label from
-the window in which it has most context on both sides.  Spans are formed over the
-whole text, and one that a window sees further than its neighbour keeps its length.
+reads every text whole, in overlapping windows; each character takes its scores from
+the window in which it has most context on both sides.  The likeliest labels (Viterbi)
+are then found over the whole text at once, so no window's edge can cut a span.  Stretches
+in which no label could outweigh "outside" are passed over.
 
 Spans from patterns always stay; others are added where they overlap none of
 these.  Null and empty texts have no spans.  Places are in code points.
@@ -24,8 +25,15 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = 1 + 2 * len(KINDS)  # outside; first and later characters of each kind
+#: Windows of labelled texts to learn from.
 WIDTH, STEP = 64, 32
-HIDDEN = 16
+#: When texts are read, a window gives scores for ``READ`` characters, and reads ``EDGE`` more on both sides.
+READ, EDGE = 448, 24
+#: Characters that are passed over, or not, together.
+BLOCK = 64
+HIDDEN = 12
+#: No kind has a shorter form (1.2.3.4), so shorter finds are dropped.
+SHORTEST = 7
 #: Each of these signs is read as itself; letters, digits and spaces by kind.
 SIGNS = "@.+-()_%/:#,=&<>\"'|*!?;$"
 
@@ -69,7 +77,7 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _codes() -> np.ndarray:
-    table = np.full(0x3000, 4, dtype=np.int64)
+    table = np.full(0x3000, 4, dtype=np.uint8)
     for c in range(0x3000):
         char = chr(c)
         table[c] = (0 if char in "0123456789" else 1 if char in " \t\r" else 2 if char == "\n" else 3 if char.isupper()
@@ -127,7 +135,7 @@ class Tagger:
         states = np.concatenate([on, back[::-1]], axis=2)
         return states @ self.weights["out"] + self.weights["bias"], states, on_steps, back_steps
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 350, batch: int = 64, rate: float = 0.02) -> Tagger:
+    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.02) -> Tagger:
         """Follow the likelihood's slope with Adam; one row of ``codes`` and ``labels`` for each window."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         draw = np.random.default_rng(5)
@@ -160,12 +168,13 @@ class Tagger:
                 self.weights[k] = (self.weights[k] - pace * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
         return self
 
-    def _states(self, codes: np.ndarray, way: str) -> np.ndarray:
-        """As ``_read``, but without what learning needs, and with windows last, which is much faster."""
+    def _one_way(self, codes: np.ndarray, way: str) -> np.ndarray:
+        """One direction's part of the scores.  As ``_read``, but without what learning needs, and with windows last, which is much faster."""
         scale = np.repeat(np.array([-1, -1, -1, -2], np.float32), HIDDEN)  # tanh(x) is 2 / (1 + exp(-2x)) - 1
         given, w = (np.ascontiguousarray((self.weights[f"{part} {way}"] * scale).T) for part in ("code", "state"))
+        out = np.ascontiguousarray((self.weights["out"][:HIDDEN] if way == "on" else self.weights["out"][HIDDEN:]).T)
         h = c = np.zeros((HIDDEN, codes.shape[1]), np.float32)
-        states = np.empty((len(codes), *h.shape), np.float32)
+        scores = np.empty((len(codes), LABELS, codes.shape[1]), np.float32)
         for t in range(len(codes)):
             gates = w @ h
             gates += given.take(codes[t], axis=1, mode="clip")
@@ -173,39 +182,59 @@ class Tagger:
             gates += 1
             i, f, o, g = np.reciprocal(gates, out=gates).reshape(4, *h.shape)
             c = f * c + i * (2 * g - 1)
-            states[t] = h = o * (2 / (1 + np.exp(-2 * c)) - 1)
-        return states
+            h = o * (2 / (1 + np.exp(-2 * c)) - 1)
+            np.matmul(out, h, out=scores[t])
+        return scores
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The likeliest labels of each window (Viterbi)."""
+    def scores(self, codes: np.ndarray) -> np.ndarray:
+        """Each label's score at each place (first axis) of each window (last axis); ``codes`` has a row for each window."""
+        codes = np.ascontiguousarray(codes.T)
         with np.errstate(over="ignore"):
-            states = np.concatenate([self._states(codes.T, "on"), self._states(codes.T[::-1], "back")[::-1]], axis=1)
-        scores, moves = self.weights["out"].T @ states + self.weights["bias"][:, None], self.weights["moves"]
-        open_windows = np.flatnonzero(_may_hold_labels(scores, moves))
-        found = np.zeros(codes.shape, dtype=np.int64)
-        scores = scores[:, :, open_windows].transpose(0, 2, 1)
-        best, back = scores[0], []
+            scores = self._one_way(codes, "on")
+            scores += self._one_way(codes[::-1], "back")[::-1]
+        scores += self.weights["bias"][:, None]
+        return scores
+
+    def may_hold_labels(self, scores: np.ndarray) -> np.ndarray:
+        """False for each block where no stretch of labels can outweigh being outside, even by its best scores and moves.
+
+        A stretch that reaches over the block's edge doesn't pay here for its begin or end.
+        """
+        moves = self.weights["moves"]
+        begin, go_on, end = (part.max() - moves[0, 0] for part in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
+        gains = scores[:, 1:].max(axis=1) - scores[:, 0]
+        inside = np.full(gains.shape[1], -np.inf, np.float32)
+        from_before, to_next = np.zeros((2, gains.shape[1]), np.float32)
+        found = np.zeros(gains.shape[1], dtype=bool)
+        for gain in gains:
+            inside = np.maximum(begin, inside + go_on) + gain
+            from_before += go_on + gain
+            to_next = np.maximum(to_next, 0) + go_on + gain
+            found |= (inside + end >= 0) | (from_before >= 0)
+        return found | (to_next >= 0)
+
+    def decode(self, stretches: list[np.ndarray]) -> list[np.ndarray]:
+        """The likeliest labels of each stretch of scores (Viterbi), with nothing but "outside" around it."""
+        longest = max(map(len, stretches))
+        scores = np.full((longest + 1, LABELS, len(stretches)), -1e9, np.float32)
+        scores[:, 0] = 0
+        for i, own in enumerate(stretches):
+            scores[: len(own), :, i] = own
+        moves, back = self.weights["moves"], []
+        best = scores[0] + moves[0][:, None]
         for t in range(1, len(scores)):
-            ways = best[:, :, None] + moves
-            back.append(ways.argmax(axis=1))
-            best = ways.max(axis=1) + scores[t]
-        labels, rows = [best.argmax(axis=1)], np.arange(len(open_windows))
+            ways = best[:, None] + moves[:, :, None]
+            top, step = ways[0], np.zeros(ways.shape[1:], np.uint8)
+            for before in range(1, LABELS):
+                step[ways[before] > top] = before
+                top = np.maximum(top, ways[before])
+            back.append(step)
+            best = top + scores[t]
+        labels, columns = [best.argmax(axis=0)], np.arange(len(stretches))
         for step in reversed(back):
-            labels.append(step[rows, labels[-1]])
-        found[open_windows] = np.stack(labels[::-1], axis=1)
-        return found
-
-
-def _may_hold_labels(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """False for each window where no stretch of labels can outweigh being outside, even by its best scores and moves."""
-    begin, go_on, end = (part.max() - moves[0, 0] for part in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
-    gains = scores[:, 1:].max(axis=1) - scores[:, 0]
-    stretch = gains[0]
-    found = stretch + end >= 0
-    for gain in gains[1:]:
-        stretch = np.maximum(begin, stretch + go_on) + gain
-        found |= stretch + end >= 0
-    return found | (stretch >= 0)
+            labels.append(step[labels[-1], columns])
+        found = np.stack(labels[::-1], axis=1)
+        return [found[i, : len(own)] for i, own in enumerate(stretches)]
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -217,7 +246,7 @@ def encode(text: str) -> np.ndarray:
     return CODES[np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), len(CODES) - 1)]
 
 
-def labelled_examples(n: int = 4000, seed: int = 2) -> Iterator[tuple[str, list[Span]]]:
+def labelled_examples(n: int = 6000, seed: int = 2) -> Iterator[tuple[str, list[Span]]]:
     """Made-up texts of about a window with labelled personal data, and with numbers that are none."""
     draw = random.Random(seed)
     pick = draw.choice
@@ -229,13 +258,16 @@ def labelled_examples(n: int = 4000, seed: int = 2) -> Iterator[tuple[str, list[
         text = "".join(pick("abcdefghiklmnoprstuvwäéñ") for _ in range(draw.randint(1, 9)))
         return (text.capitalize() if draw.random() < 0.2 else text) + pick([""] * 8 + [",", "."])
 
+    def name() -> str:
+        return pick("._-").join(word().strip(",.") for _ in range(pick([1, 1, 1, 1, 2, 3, 5, 6])))
+
     def card() -> str:
         start = digits(15)
         number = next(start + x for x in "0123456789" if luhn(start + x))
         return pick(["", "", "-", " "]).join(number[i: i + 4] for i in range(0, 16, 4))
 
     made = (
-        lambda: f"{word().strip(',.')}{pick(['', '.', '_'])}{digits(0, 3)}{pick(['@', '@', ' @ ', '(at)', ' [at] '])}{pick(['mail', 'example', 'host'])}.{pick(['com', 'org', 'net', 'de'])}",
+        lambda: f"{name()}{pick(['', '.', '_'])}{digits(0, 3)}{pick(['@', '@', ' @ ', '(at)', ' [at] '])}{pick(['mail', 'example', 'host'])}.{pick(['com', 'org', 'net', 'de'])}",
         lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4)),
         card,
         lambda: pick([f"+{digits(1, 2)} ({digits(3)}) {digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}", f"0{digits(3)} {digits(6, 7)}",
@@ -243,7 +275,7 @@ def labelled_examples(n: int = 4000, seed: int = 2) -> Iterator[tuple[str, list[
     )
     none = (lambda: digits(1, 6), lambda: f"{digits(4)}-{digits(2)}-{digits(2)}", lambda: f"{digits(1, 2)}.{digits(1, 2)}", lambda: f"${digits(1, 4)}.{digits(2)}",
             lambda: "".join(pick("0123456789abcdef") for _ in range(draw.randint(20, 40))), lambda: f"{digits(1, 2)}:{digits(2)}", lambda: f"v{digits(1)}.{digits(1)}.{digits(1)}",
-            lambda: f"token = \"{''.join(pick('0123456789abcdef') for _ in range(40))}\"", lambda: digits(20, 40), lambda: f"{pick(SIGNS)}{word()}{pick(SIGNS)}")
+            lambda: f"token = \"{''.join(pick('0123456789abcdef') for _ in range(40))}\"", lambda: digits(20, 40), lambda: pick([word().strip(",."), pick("abcx")]) * draw.randint(2, 40), lambda: f"{pick(SIGNS)}{word()}{pick(SIGNS)}")
     for _ in range(n):
         text, spans = " ".join(word() for _ in range(draw.randint(0, 7))), []
         for _ in range(draw.randint(1, 2)):
@@ -272,47 +304,54 @@ def trained_tagger(examples: Iterator[tuple[str, list[Span]]] | None = None) ->
     return Tagger().fit(np.array(codes), np.array(labels))
 
 
-def _windows(length: int) -> range:
-    """Starts of the windows that cover a text of this length."""
-    return range(0, max(1, length - STEP), STEP) if length else range(0)
-
-
 def learned_spans(texts: list[str], tagger: Tagger, at_once: int = 512) -> list[list[Span]]:
-    """Spans of each text, from the labels of all its windows together."""
-    texts_codes = [encode(text) for text in texts]
-    marks = [np.zeros(len(own), dtype=np.int64) for own in texts_codes]
-    places = [(i, start) for i, own in enumerate(texts_codes) for start in _windows(len(own))]
-    held = []
-    for at in range(0, len(places), at_once):
-        part = places[at: at + at_once]
-        codes = np.full((len(part), WIDTH), N_CODES - 1)
-        for row, (i, start) in enumerate(part):
-            own = texts_codes[i][start: start + WIDTH]
-            codes[row, : len(own)] = own
-        labels = tagger.decode(codes)
-        held += [(marks[part[row][0]], part[row][1], labels[row]) for row in np.flatnonzero(labels.any(axis=1))]
-    inner = []
-    for own, start, labels in held:
-        labels = labels[: len(own) - start]
-        low = STEP // 2 if start else 0  # nearer to an edge, the next window knows more
-        high = STEP + STEP // 2 if start + WIDTH < len(own) else len(labels)
-        own[start + low: start + high] = labels[low:high]
-        inner.append((own, start, labels, low, high))
-    for own, start, labels, low, high in inner:  # but a span that reaches over the middle's edge is seen best from here
-        first, end = low, high
-        while first and _goes_on(labels, first):
-            first -= 1
-        while end < len(labels) and _goes_on(labels, end):
-            end += 1
-        if first < low and not own[start + first]:
-            own[start + first: start + low] = labels[first:low]
-        if end > high and not own[start + end - 1]:
-            own[start + high: start + end] = labels[high:end]
-    return [_spans(own) for own in marks]
-
-
-def _goes_on(labels: np.ndarray, at: int) -> bool:
-    return at < len(labels) and labels[at] > 0 and labels[at] % 2 == 0 and labels[at - 1] > 0
+    """Spans of each text; equal texts are read once."""
+    different = list(dict.fromkeys(texts))
+    codes = [encode(text) for text in different]
+    windows = [(min(READ, len(own) - start), i, start) for i, own in enumerate(codes) for start in range(0, len(own), READ)]
+    windows.sort(reverse=True)  # those of a like length together
+    held: list[tuple[int, int, np.ndarray]] = []
+    for at in range(0, len(windows), at_once):
+        part = windows[at: at + at_once]
+        n_blocks = -(-part[0][0] // BLOCK)
+        given = np.full((len(part), n_blocks * BLOCK + 2 * EDGE), N_CODES - 1, np.uint8)
+        for row, (_, i, start) in enumerate(part):
+            low = max(0, start - EDGE)
+            own = codes[i][low: start - EDGE + given.shape[1]]
+            given[row, low - start + EDGE:][: len(own)] = own
+        scores = tagger.scores(given)[EDGE: -EDGE]
+        for begin in range(0, n_blocks * BLOCK, BLOCK):
+            block = scores[begin: begin + BLOCK]
+            for row in np.flatnonzero(tagger.may_hold_labels(block)):
+                length, i, start = part[row]
+                if begin < length:
+                    held.append((i, start + begin, block[: length - begin, :, row].copy()))
+    held.sort(key=lambda x: x[:2])
+    stretches: list[tuple[int, int, list[np.ndarray]]] = []
+    for i, start, scores in held:
+        if stretches and stretches[-1][0] == i and stretches[-1][1] + sum(map(len, stretches[-1][2])) == start:
+            stretches[-1][2].append(scores)
+        else:
+            stretches.append((i, start, [scores]))
+    found: list[list[Span]] = [[] for _ in different]
+    joined = sorted(((i, start, np.concatenate(parts)) for i, start, parts in stretches), key=lambda x: len(x[2]))
+    for part in _alike(joined, at_once * BLOCK):
+        for (i, start, _), labels in zip(part, tagger.decode([scores for *_, scores in part]), strict=True):
+            found[i] += [(start + a, kind, start + b) for a, kind, b in _spans(labels)]
+    spans = dict(zip(different, map(sorted, found), strict=True))
+    return [spans[text] for text in texts]
+
+
+def _alike(stretches: list[tuple[int, int, np.ndarray]], room: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Stretches, sorted by length, in parts that take up about ``room`` characters when all are as long as the last."""
+    part: list[tuple[int, int, np.ndarray]] = []
+    for stretch in stretches:
+        if part and (len(part) + 1) * len(stretch[2]) > room:
+            yield part
+            part = []
+        part.append(stretch)
+    if part:
+        yield part
 
 
 def _spans(labels: np.ndarray) -> list[Span]:
@@ -323,7 +362,7 @@ def _spans(labels: np.ndarray) -> list[Span]:
             spans[-1][2] = at + 1
         else:
             spans.append([at, kind, at + 1])
-    return [(a, kind, b) for a, kind, b in spans if b - a >= 7]
+    return [(a, kind, b) for a, kind, b in spans if b - a >= SHORTEST]
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
