@@ -97,3 +97,11 @@ def top_hosts(store: DataFrame, window_s: int = 10, period_s: int = 3600, top: i
     return ranked.join(totals, "hour_end_ms").select(
         "hour_end_ms", "host_ip", F.col("rank").cast("bigint").alias("rank"), "host_bytes",
         F.try_divide(F.col("host_bytes").cast("double"), F.col("all_bytes")).alias("share"))
+
+
+def stored_totals(statistics: DataFrame, buckets: DataFrame) -> DataFrame:
+    """What a monitor has stored for each host: bytes and number of its windows, packets of its buckets."""
+    windows = statistics.groupBy("host_ip").agg(
+        F.sum("traffic_consumed").alias("traffic_consumed"), F.count(F.lit(1)).alias("windows"))
+    packets = buckets.groupBy("host_ip").agg(F.sum("packets").alias("packets"))
+    return windows.join(packets, "host_ip", "full").select("host_ip", "traffic_consumed", "packets", "windows")

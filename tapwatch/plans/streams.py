@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tapwatch.plans import limits, raw, traffic
 from tapwatch.plans.limits import KAFKA_SERVERS_CONF, load_limits
@@ -23,7 +24,7 @@ from tapwatch.sinks.tables import run_database
 from tapwatch.sources import captures, lines
 from tapwatch.sources.packets import packet_rejects, valid_packets
 from tapwatch.sources.settings import read_settings_lines
-from tapwatch.streaming import jobs
+from tapwatch.streaming import arrivals, jobs
 from tapwatch.streaming.jobs import StreamFolders
 from tapwatch.streaming.state import kept_series
 
@@ -248,6 +249,12 @@ def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, fo
     if jobs.has_started(spark, folders):
         jobs.replay_buckets(spark, folders, limits)
     bucket_query = jobs.start_bucket_store(packets, folders, WATERMARK_DELAY)
+    return _run_outputs(spark, bucket_query, limits, folders, table, kafka_servers, include_recoveries)
+
+
+def _run_outputs(spark: SparkSession, bucket_query: StreamingQuery, limits: DataFrame, folders: StreamFolders,
+                 table: str, kafka_servers: str | None, include_recoveries: bool = False) -> DataFrame:
+    """Let the bucket query finish, then bring the statistics and alerts up to date."""
     bucket_query.awaitTermination()
     jobs.publish_watermark(spark, bucket_query, folders)
     statistics = jobs.start_statistics_from_store(spark, folders, table)
@@ -257,6 +264,22 @@ def run_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, fo
     return jobs.read_alerts(spark, folders)
 
 
+def run_arrival_monitor(spark: SparkSession, packets: DataFrame, settings: DataFrame, folders: StreamFolders,
+                        table: str, kafka_servers: str | None = None, ended: bool = False) -> DataFrame:
+    """As :func:`run_monitor`, for a stream of packets that carry no time: their arrival counts.
+
+    With ``ended``, the last buckets and windows are closed too.
+    """
+    limits = load_limits(spark, settings)
+    if jobs.has_started(spark, folders):
+        jobs.replay_buckets(spark, folders, limits)
+    arrivals.store_arrivals(spark, packets, folders).awaitTermination()
+    arrivals.set_rejects_aside(spark, folders).awaitTermination()
+    if ended:
+        arrivals.close_open_windows(spark, folders)
+    return _run_outputs(spark, arrivals.start_arrival_buckets(spark, folders), limits, folders, table, kafka_servers)
+
+
 def monitor_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming entry point: one packet stream feeds the statistics table and the alerts."""
     folders = StreamFolders(new_run_folder(spark, "monitor"))
