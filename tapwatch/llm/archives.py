@@ -199,8 +199,8 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
 
 def page_of(record_id: str) -> Column:
-    """The page_id in a column of record ids."""
-    return F.substring_index(record_id, ":", -1).cast("long")
+    """The page_id in a column of record ids; null for a page without one."""
+    return F.substring_index(record_id, ":", -1).try_cast("long")
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

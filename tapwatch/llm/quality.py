@@ -26,8 +26,8 @@ from tapwatch.session import ensure_checkpoint_dir
 
 REPEAT_WORDS = 8
 LEAST_WORDS = 20
-#: A group needs so many documents for thresholds of its own.
-LEAST_DOCUMENTS = 200
+#: A group's thresholds are a mean of its own and wider ones, which count as much as so many documents.
+WIDER_DOCUMENTS = 200
 #: How many widths of the middle half a rate may lie above it.
 WIDTHS = 6
 
@@ -100,7 +100,11 @@ def _fence(sketch: Column, least_width: float) -> Column:
 
 
 def adaptive_thresholds(counted: DataFrame) -> DataFrame:
-    """The highest good value of each rate for each lang and source of ``counted``."""
+    """The highest good value of each rate for each lang and source of ``counted``.
+
+    A source leans on its language, and that on all documents, the more so the
+    fewer documents it has; no size changes the rule.
+    """
     usable = counted.where(F.col("n_words") >= LEAST_WORDS)
     sketches = usable.groupBy("lang", "source").agg(F.count("*").alias("n"), *(
         F.kll_sketch_agg_double(F.expr(rate).cast("double")).alias(name) for name, (rate, _) in RATES.items())).checkpoint()
@@ -114,15 +118,16 @@ def adaptive_thresholds(counted: DataFrame) -> DataFrame:
             F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in RATES)).select(
             *keys, F.col("n").alias("group_n"), fences.alias("fences"))
 
-    def enough(n: str, fence: str) -> Column:
-        return F.when(F.col(n) >= LEAST_DOCUMENTS, F.col(fence))
+    def blended(n: str, fences: str, wider: Column) -> Column:
+        return F.struct(*(((F.col(n) * F.col(fences)[name] + WIDER_DOCUMENTS * wider[name]) / (F.col(n) + WIDER_DOCUMENTS)).alias(name)
+                          for name in RATES))
 
     own = sketches.select("lang", "source", "n", fences.alias("own"))
     by_lang = merged("lang").withColumnsRenamed({"lang": "of", "fences": "by_lang"})
     overall = merged().first()["fences"]
     overall = F.struct(*(F.lit(overall[name]).cast("double").alias(name) for name in RATES))
     return own.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
-        "lang", "source", F.coalesce(enough("n", "own"), enough("group_n", "by_lang"), overall).alias("fences"))
+        "lang", "source", blended("n", "own", blended("group_n", "by_lang", overall)).alias("fences"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

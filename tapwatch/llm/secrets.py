@@ -19,6 +19,8 @@ from re import _parser as expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapwatch.functions.columns import free_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -105,17 +107,18 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.when(F.regexp_like(text, pattern), F.aggregate(steps, start, add, lambda x: x["found"]))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``secrets``: an array of kind, start and end, by start."""
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name``: an array of kind, start and end, by start.  A column of that name is replaced."""
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
-    kinds = candidates(docs, rules).withColumnRenamed("doc_id", "_doc_id")
-    flagged = docs.join(kinds, docs["doc_id"].eqNullSafe(kinds["_doc_id"]), "left").drop("_doc_id")
+    key, held = free_name(docs, "key"), free_name(docs, "kinds")
+    kinds = candidates(docs, rules).toDF(key, held)
+    flagged = docs.join(kinds, docs["doc_id"].eqNullSafe(kinds[key]), "left").drop(key)
     text, found = F.col("text"), []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
-        spans = F.when(F.array_contains("kinds", rule.kind), spans) if rule.kind in indexed else spans
+        spans = F.when(F.array_contains(held, rule.kind), spans) if rule.kind in indexed else spans
         found.append(F.coalesce(spans, F.array().cast(SPANS)))
-    return flagged.withColumn("secrets", F.array_sort(F.concat(*found))).drop("kinds")
+    return flagged.withColumn(name, F.array_sort(F.concat(*found))).drop(held)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
@@ -123,6 +126,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
 
     Secrets that overlap share one mark.
     """
+    name = free_name(docs, "secrets")
     columns, text = docs.columns, F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -132,9 +136,9 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= so_far["at"], parts).otherwise(so_far["parts"]).alias("parts"))
 
-    hidden = F.aggregate("secrets", start, cut, lambda x: F.concat(
+    hidden = F.aggregate(name, start, cut, lambda x: F.concat(
         F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
-    out = find_secrets(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, hidden).otherwise(text))
+    out = find_secrets(docs, rules, name).withColumn("text", F.when(F.size(name) > 0, hidden).otherwise(text))
     if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.size(name) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return out.select(*columns)
