@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwatch.functions.columns import free_name
 from tapwatch.llm.byte_pairs import BytePairs, default_vocabulary, encode_texts
 from tapwatch.llm.decontamination import benchmark_matches
 from tapwatch.llm.near_duplicates import near_duplicate_groups
@@ -29,14 +30,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id; one without an id only if none has one."""
-    folder = new_run_folder(spark, "row-keys")  # written, so that each row keeps its key
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    folder, row_key = new_run_folder(spark, "row-keys"), free_name(docs, "row_key")
+    docs.withColumn(row_key, F.monotonically_increasing_id()).write.parquet(folder)  # written, so that each row keeps its key
     keyed = spark.read.parquet(folder)
-    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(keyed.select(F.col(row_key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row_key), "component_id")
+    first = groups.join(keyed.select(row_key, "doc_id"), row_key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row_key)).alias("first"))
+    return keyed.join(first.select(f"first.{row_key}"), row_key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
