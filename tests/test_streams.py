@@ -78,6 +78,20 @@ def test_state_survives_micro_batches_and_restart(spark):
     assert rows(jobs.read_evaluations(spark, folders)) == expected
 
 
+def test_number_of_states_does_not_grow_with_the_hosts(spark):
+    from tapwatch.streaming.state import HOST_GROUPS
+
+    limits_df = resolved_limits(scan_settings(lines(spark, EXAMPLE)))
+    folders = StreamFolders(new_run_folder(spark, "test-many-hosts"))
+    spark.range(3000).selectExpr("concat('host-', id) AS host_ip", f"{BASE_MS} + 1000 * (id % 5) AS bucket_end_ms",
+                                 "id + 1 AS bytes", "1L AS packets").write.parquet(folders.buckets)
+    query = jobs.start_evaluations(spark, folders, limits_df)
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= HOST_GROUPS
+    got = jobs.read_evaluations(spark, folders).select("host_ip", "limit_type", "window_bytes")
+    assert rows(got) == sorted((f"host-{i}", kind, i + 1) for i in range(3000) for kind in (1, 2))
+
+
 def test_continuous_monitor_follows_arrivals(spark, small, watermark):
     """Processing-time triggers: files arrive while the monitor runs."""
     from tapwatch.plans.limits import limits_from_tables
