@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from tapwatch.llm.words import hash_spans, mix, slices, text_bytes
 
-#: Merged pieces that a worker remembers, at least; twice as many at most.
-REMEMBERED = 400_000
+#: A worker forgets the pieces it has merged once they have so many tokens together.
+REMEMBERED = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LETTER, _NUMBER, _SIGN, _SPACE = range(4)
 
@@ -119,13 +119,35 @@ class PerfectHash:
         return np.where(self.keys[places] == keys, places, -1)
 
 
+class MergedPieces:
+    """Token ids of pieces by their fingerprints, in a few arrays, which take a fraction of a dictionary's memory."""
+
+    def __init__(self):
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key; -1 for keys that aren't there."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, places, -1)
+
+    def add(self, keys: np.ndarray, pieces: list[array]) -> None:
+        """Add new keys, given in ascending order."""
+        sizes = np.array([len(x) for x in pieces], dtype=np.int64)
+        at, starts = np.searchsorted(self.keys, keys), len(self.ids) + np.cumsum(sizes) - sizes
+        self.keys, self.starts, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.keys, keys), (self.starts, starts), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(pieces), np.uint32)])
+
+
 class BytePairs:
     """A vocabulary of byte strings by rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.classes = ranks, character_classes()
-        self.merged: dict[int, bytes] = {}
-        self.merged_before: dict[int, bytes] = {}
+        self.merged = MergedPieces()
         data, ends = np.frombuffer(b"".join(ranks), np.uint8), np.cumsum([len(x) for x in ranks])
         keys = hash_spans(data, np.append(0, ends[:-1]), ends)
         self.whole = PerfectHash(keys)
@@ -180,21 +202,20 @@ class BytePairs:
         places = self.whole.find(keys)
         missing = np.flatnonzero(places < 0)
         unknown, at, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-        if len(self.merged) > REMEMBERED:
-            self.merged_before, self.merged = self.merged, {}
-        parts = []
-        for key, start, end in zip(unknown.tolist(), starts[missing[at]].tolist(), ends[missing[at]].tolist(), strict=True):
-            if (packed := self.merged.get(key)) is None:
-                packed = self.merged_before.get(key) or array("I", self.merge(raw[start:end])).tobytes()
-                self.merged[key] = packed
-            parts.append(packed)
-        sizes = np.array([len(x) // 4 for x in parts], dtype=np.int64)
+        if len(self.merged.ids) > REMEMBERED:
+            self.merged = MergedPieces()
+        new = self.merged.find(unknown) < 0
+        if new.any():
+            first_seen = missing[at[new]]
+            self.merged.add(unknown[new], [array("I", self.merge(raw[start:end])) for start, end in zip(
+                starts[first_seen].tolist(), ends[first_seen].tolist(), strict=True)])
+        known = self.merged.find(unknown)[which]
         counts = np.ones(len(keys), dtype=np.int64)
-        counts[missing] = sizes[which]
+        counts[missing] = self.merged.sizes[known]
         begins = np.append(0, np.cumsum(counts))
         ids = np.zeros(begins[-1], dtype=np.int64)
         ids[begins[:-1][places >= 0]] = self.ids[places[places >= 0]]
-        _gather(ids, begins[missing], np.frombuffer(b"".join(parts), "<u4"), (np.cumsum(sizes) - sizes)[which], counts[missing])
+        _gather(ids, begins[missing], self.merged.ids, self.merged.starts[known], counts[missing])
         return ids, begins[first]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -234,6 +234,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             found = _agreeing(members.join(pivots, "bucket").where("component != pivot.component").select(
                 F.col("pivot.id").alias("a"), F.col("id").alias("b")), classes, least)
             new = _verified(found, texts, percent)
+        new = new.checkpoint()  # else each task would run two Python processes at once, to confirm links and to join them
         links = connected(new if links is None else new.union(links))
         if last:
             break
