@@ -19,10 +19,11 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,12 +38,14 @@ NEARLY_FULL = 4
 AT_ONCE = 100_000
 #: Words whose ids a task remembers, and as many older ones.
 KNOWN_WORDS = 200_000
-#: Longer texts are taken apart bit by bit.
-AT_A_TIME = 1 << 20
+#: Bytes of text whose words are looked up together; longer texts are taken apart bit by bit.
+AT_A_TIME = 1 << 24
 
 #: The vocabulary folds case and drops white space.  No token crosses that, nor the end of a run
-#: of letters, unless an apostrophe or a letter or mark beyond ASCII follows.
-PART = re.compile(rb"[a-z]++(?![\x80-\xff'])|.+", re.S)
+#: of letters, unless an apostrophe or another letter or mark beyond ASCII follows.
+LETTERS = re.compile(rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff'])")
+#: The letters in such a run.
+LETTER_CODES = [code for code in (*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)) if chr(code).isalpha()]
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -72,27 +75,57 @@ class Remembered(dict):
 
 
 class WordIds:
-    """Token ids of texts, as little-endian unsigned 32-bit integers, found word by word."""
+    """Token ids of texts, as little-endian unsigned 32-bit integers, found once for each different word."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.parts = Remembered(self._of_part)
-        self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, PART.findall(word))))
-
-    def _of_part(self, part: bytes) -> bytes:
-        if part.isalpha():  # lower-case ASCII letters are one word as they are
-            return pack_ids([token.id for token in self.model.tokenize(part.decode())])
-        return pack_ids(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids)
-
-    def of_text(self, text: bytes) -> bytes:
+        self.spelled = {code: self._spelling(chr(code)) for code in LETTER_CODES}
+        self.words = Remembered(self._of_word)
+
+    def _spelling(self, letter: str) -> str:
+        """The letter as the model's vocabulary has it."""
+        [(spelling, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+        return spelling
+
+    def _of_word(self, word: bytes) -> bytes:
+        letters = LETTERS.match(word)
+        if not letters:
+            return pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        end = letters.end()
+        if end < len(word):
+            return self.words[word[:end]] + self.words[word[end:]]
+        return pack_ids([token.id for token in self.model.tokenize(word.decode().translate(self.spelled))])
+
+    def of_texts(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        held, size = [], 0
+        for text in texts:
+            if held and size + len(text) > AT_A_TIME:
+                yield from self._together(held)
+                held, size = [], 0
+            if len(text) > AT_A_TIME:
+                yield self._bit_by_bit(text)
+            else:
+                held.append(text)
+                size += len(text)
+        if held:
+            yield from self._together(held)
+
+    def _bit_by_bit(self, text: bytes) -> bytes:
         found, at = [], 0
         while at < len(text):
             end = text.find(b" ", at + AT_A_TIME)
             end = end if end >= 0 else len(text)
-            found.append(b"".join(map(self.words.__getitem__, text[at:end].lower().split())))
+            found += self._together([text[at:end]])
             at = end
         return b"".join(found)
 
+    def _together(self, texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
+        different = words.flatten().dictionary_encode()
+        found = [self.words[word] for word in different.dictionary.cast(pa.binary()).to_pylist()]
+        ids = pa.array(found, pa.binary()).take(different.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
 
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -111,8 +144,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
         words, end = WordIds(tokenizer), pack_ids([END_OF_DOCUMENT])
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary()), strict=True):
-                ids = words.of_text(text.as_py() or b"") + end
+            texts = (text.as_py() or b"" for text in batch.column(1).cast(pa.large_binary()))
+            for doc_id, ids in zip(batch.column(0), words.of_texts(texts), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at: at + 4 * capacity]
                     rows.append((doc_id.as_py(), piece, at // 4, len(own) // 4, own))

@@ -131,6 +131,25 @@ def test_words_are_encoded_as_whole_texts(spark):
     assert got == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
 
 
+def test_accented_words_need_only_the_model():
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = ["façade größe mañana", "", "Été, ÜBER straße; ÿÀ×é señor's naïve. où"]  # made up for the test
+    expected = [packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    words = packing.WordIds(tokenizer)
+    assert list(words.of_texts(text.encode() for text in texts)) == expected
+    words = packing.WordIds(tokenizer)
+    words.tokenizer = None  # the whole tokenizer takes several times as long for a word
+    assert list(words.of_texts([texts[0].encode()])) == expected[:1]
+
+
+def test_long_texts_are_taken_apart(monkeypatch):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = ["one two three", "a  b " * 9 + "word's", "x" * 50, "", "four", "five six"]
+    monkeypatch.setattr(packing, "AT_A_TIME", 15)
+    assert list(packing.WordIds(tokenizer).of_texts(text.encode() for text in texts)) == [
+        packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_sequences_hold_the_ids(spark):
     table = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(40)], "doc_id long, text string")
     packed = pack(token_pieces(table, default_tokenizer(), 16), 16)
